@@ -34,6 +34,7 @@ from marketlens.functions import json as J
 from marketlens.functions.time import bucket_end, bucket_start
 from marketlens.operators.decode import event_ts, kind
 from marketlens.operators.validation import OBJ, validate
+from marketlens.session import ship_package
 
 KEY = ["stock_symbol", "window_start"]
 ORDER = ["ts", "seq"]
@@ -328,6 +329,7 @@ def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str
     windows = window_table(segment_summary(rows, period, with_context=False), duration, period, horizon)
     joined = rows.select("seq", *KEY, "ts", "close").join(windows.select(*KEY, "ema_in"), KEY, "left")
     ordered = joined.sortWithinPartitions(*KEY, *ORDER)
+    ship_package(records.sparkSession)
     return ordered.mapInPandas(_ema_partition(alpha_for(period)), "seq bigint, stock_symbol string, ema double")
 
 

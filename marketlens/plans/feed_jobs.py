@@ -188,3 +188,24 @@ def late_tick_counts_job(spark: SparkSession, base: str) -> DataFrame:
     ticks = v.where(F.col("error").isNull() & ~J.has(obj, "data_type")).select(
         "seq", "arrived_at", D.event_ts(obj).alias("ts")).where(F.col("ts").isNotNull())
     return FS.late_tick_counts(ticks)
+
+
+# -- intake ----------------------------------------------------------------
+
+def accepted_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted messages, one per seq: seq, stock_symbol, data_type, ts, payload."""
+    from marketlens.streaming.jobs import validated_messages
+    feed, listings = _inputs(spark, base)
+    v = validated_messages(feed, listings)
+    return V.distinct_seq(v.where(F.col("error").isNull()).select("seq", "stock_symbol", "data_type", "ts", "payload"))
+
+
+def ingest_market_events_job(spark: SparkSession, base: str) -> DataFrame:
+    """Validate the feed into the accepted-events table and the quarantine
+    (both overwritten, so a rerun adds nothing) and return the accepted table."""
+    from marketlens.streaming.jobs import validated_messages, write_intake
+    feed, listings = _inputs(spark, base)
+    root = session.run_dir(spark, "ingest")
+    v = V.distinct_seq(validated_messages(feed, listings))
+    write_intake(v, f"{root}/accepted", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/accepted").select("seq", "stock_symbol", "data_type", "ts", "payload")

@@ -118,3 +118,61 @@ def sentiment_rule_job(spark: SparkSession, base: str) -> DataFrame:
 
 def trading_signal_job(spark: SparkSession, base: str) -> DataFrame:
     return RQ.combined_signal(_requests(spark, base))
+
+
+# -- reference SQL over the raw signal_log table (DuckDB dialect) ----------
+
+ACCEPTED_SIGNALS_SQL = (
+    "SELECT * FROM signal_log WHERE stock IS NOT NULL AND action IS NOT NULL "
+    "AND reason IS NOT NULL AND \"timestamp\" IS NOT NULL"
+)
+
+SIGNAL_CONTRACT_SQL = """
+SELECT seq,
+       CASE WHEN stock IS NULL THEN 'stock' WHEN action IS NULL THEN 'action'
+            WHEN reason IS NULL THEN 'reason' WHEN "timestamp" IS NULL THEN 'timestamp' END AS missing_field
+FROM signal_log
+"""
+
+SIGNAL_COUNTS_SQL = f"""
+SELECT stock, count(*) FILTER (WHERE action = 'BUY') AS buy_count,
+       count(*) FILTER (WHERE action = 'SELL') AS sell_count
+FROM ({ACCEPTED_SIGNALS_SQL}) GROUP BY stock
+"""
+
+LATEST_SIGNAL_SQL = f"""
+SELECT stock, seq, action, reason, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock ORDER BY seq DESC) AS rn FROM ({ACCEPTED_SIGNALS_SQL})
+) WHERE rn = 1
+"""
+
+LATEST_SIGNAL_BY_TIME_SQL = f"""
+SELECT stock, seq, action, reason, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock ORDER BY "timestamp" DESC, seq DESC) AS rn
+  FROM ({ACCEPTED_SIGNALS_SQL})
+) WHERE rn = 1
+"""
+
+LOOKBACK_FILTER_SQL = f"""
+SELECT seq, stock, action, reason, "timestamp" FROM ({ACCEPTED_SIGNALS_SQL})
+WHERE "timestamp" >= {L.cutoff_seconds(LEDGER_AS_OF, LEDGER_HOURS)!r}
+"""
+
+SIGNAL_LOOKBACK_STATS_SQL = f"""
+SELECT stock,
+       count(*) FILTER (WHERE "timestamp" >= {L.cutoff_seconds(LEDGER_AS_OF, LEDGER_HOURS)!r}) AS total_signals,
+       count(*) FILTER (WHERE "timestamp" >= {L.cutoff_seconds(LEDGER_AS_OF, LEDGER_HOURS)!r} AND action = 'BUY') AS buy_signals,
+       count(*) FILTER (WHERE "timestamp" >= {L.cutoff_seconds(LEDGER_AS_OF, LEDGER_HOURS)!r} AND action = 'SELL') AS sell_signals,
+       arg_max(reason, seq) FILTER (WHERE "timestamp" >= {L.cutoff_seconds(LEDGER_AS_OF, LEDGER_HOURS)!r}) AS latest_reason
+FROM ({ACCEPTED_SIGNALS_SQL}) GROUP BY stock
+"""
+
+DAILY_SIGNAL_STATS_SQL = f"""
+SELECT stock, DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER) AS day,
+       count(*) AS total_signals,
+       count(*) FILTER (WHERE action = 'BUY') AS buy_signals,
+       count(*) FILTER (WHERE action = 'SELL') AS sell_signals,
+       arg_max(reason, seq) AS latest_reason
+FROM ({ACCEPTED_SIGNALS_SQL}) WHERE "timestamp" < 253402300800
+GROUP BY ALL
+"""

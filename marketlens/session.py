@@ -49,3 +49,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     broadcast by measured size)."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Executor-side Python (Arrow batch functions, stateful stream operators)
+    refers to functions of this package.  Where the package is not installed
+    on the executors, a zip of it is written once per application to the
+    shared folder and added with ``addPyFile``."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = run_dir(spark, "pyfiles")
+    local = target.replace("file://", "", 1) if target.startswith("file://") else target
+    os.makedirs(local, exist_ok=True)
+    path = os.path.join(local, "marketlens.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
