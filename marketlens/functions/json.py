@@ -10,7 +10,7 @@ from the number ``12.5`` and a JSON ``null`` from an absent key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ONE_OBJECT_SCHEMA = "array<map<string,variant>>"
@@ -21,14 +21,37 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 
 
-def parse_object(text: Column | str) -> Column:
-    """``map<string, variant>`` of the top-level members, or NULL unless the
-    text is exactly one JSON object (outer white space allowed)."""
+def parse_wrapped(text: Column | str) -> Column:
+    """The text parsed as the element list of a JSON array (see ``one_object``)."""
     text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ONE_OBJECT_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ONE_OBJECT_SCHEMA, _PARSE_OPTIONS)
+
+
+def one_object(wrapped: Column) -> Column:
+    """The single object of a ``parse_wrapped`` result, else NULL."""
     return F.when(F.size(wrapped) == 1, F.try_element_at(wrapped, F.lit(1)))
 
 
+def with_object(df: DataFrame, text: Column | str, out: str) -> DataFrame:
+    """Add column ``out``: ``map<string, variant>`` of the top-level members,
+    or NULL unless the text is exactly one JSON object (outer white space
+    allowed).
+
+    The parse runs exactly once per row: it is produced by a generator
+    (``explode_outer`` of a one-element array), which filters on derived
+    columns cannot be pushed below.  A plain projection would let Catalyst
+    push a later filter (say ``ts IS NOT NULL``) under it and inline the
+    parse into the filter condition once per reference."""
+    tmp = f"{out}__wrapped"
+    parsed = df.select("*", F.explode_outer(F.array(parse_wrapped(text))).alias(tmp))
+    return parsed.withColumn(out, one_object(F.col(tmp))).drop(tmp)
+
+
+def parse_object(text: Column | str) -> Column:
+    """Column form of ``with_object`` for one-off use (parses twice)."""
+    return one_object(parse_wrapped(text))
+
+
 def member(obj: Column, name: str) -> Column:
     """The member's variant; SQL NULL when absent, a variant null for JSON null."""
     return obj.getItem(name)

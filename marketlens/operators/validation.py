@@ -22,7 +22,7 @@ OBJ = "_obj"
 
 def parse_payload(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the parsed message (``map<string, variant>`` or NULL) as ``_obj``."""
-    return feed.withColumn(OBJ, J.parse_object(F.col(payload_col)))
+    return J.with_object(feed, F.col(payload_col), OBJ)
 
 
 def symbol_text(obj: Column) -> Column:
@@ -73,13 +73,15 @@ def missing_tick_field(obj: Column) -> Column:
     return F.when(~J.has(obj, "data_type"), first_missing(obj, C.REQUIRED_TICK_FIELDS))
 
 
-def validation_error(obj: Column, listed: Column, economic_optional: bool = False) -> Column:
+def validation_error(obj: Column, listed: Column, economic_optional: bool = False,
+                     data_type: Column | None = None) -> Column:
     """The first failing check's message, or NULL for an accepted message.
 
     With ``economic_optional`` an ``economic_indicator`` record whose
     ``stock_symbol`` is absent or null skips the symbol check; a present,
-    non-null symbol must still be listed."""
-    dt = data_type_text(obj)
+    non-null symbol must still be listed.  ``data_type`` may pass a column
+    already holding ``data_type_text(obj)``."""
+    dt = data_type_text(obj) if data_type is None else data_type
     has_type = J.has(obj, "data_type")
     symbol_ok = listed
     if economic_optional:
@@ -104,7 +106,9 @@ def validate(feed: DataFrame, listings: DataFrame, payload_col: str = "payload",
     """Add ``_obj`` (parsed message) and ``error`` to every feed row."""
     parsed = parse_payload(feed, payload_col)
     listed = with_listing(parsed, listings, symbol_text(F.col(OBJ)))
-    return listed.withColumn("error", validation_error(F.col(OBJ), F.col("_listed"), economic_optional)).drop("_listed")
+    typed = listed.withColumn("_dt", data_type_text(F.col(OBJ)))
+    error = validation_error(F.col(OBJ), F.col("_listed"), economic_optional, F.col("_dt"))
+    return typed.withColumn("error", error).drop("_listed", "_dt")
 
 
 def split(validated: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,8 +12,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A table stored as one unsplittable file would otherwise parse its JSON in
+    a single task.  A scan that already has enough splits (the normal case
+    for a large table) is returned unchanged, so no shuffle is added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def market_feed(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "market_feed").select("seq", "arrived_at", "payload")
+    return spread(read_table(spark, base, "market_feed").select("seq", "arrived_at", "payload"))
 
 
 def listings(spark: SparkSession, base: str) -> DataFrame:
@@ -25,8 +37,8 @@ def signal_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cache_writes(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "cache_writes")
+    return spread(read_table(spark, base, "cache_writes"))
 
 
 def indicator_requests(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "indicator_requests")
+    return spread(read_table(spark, base, "indicator_requests"))
