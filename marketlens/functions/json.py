@@ -47,6 +47,15 @@ def with_object(df: DataFrame, text: Column | str, out: str) -> DataFrame:
     return parsed.withColumn(out, one_object(F.col(tmp))).drop(tmp)
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows and columns behind a generator, so later filters on these
+    columns are evaluated on the computed values instead of being pushed
+    below and re-deriving each value inside the filter condition."""
+    cols = df.columns
+    packed = df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in cols]))))
+    return packed.toDF(*cols)
+
+
 def parse_object(text: Column | str) -> Column:
     """Column form of ``with_object`` for one-off use (parses twice)."""
     return one_object(parse_wrapped(text))

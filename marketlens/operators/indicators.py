@@ -33,7 +33,7 @@ from marketlens import config as C
 from marketlens.functions import json as J
 from marketlens.functions.time import bucket_end, bucket_start
 from marketlens.operators.decode import event_ts, kind
-from marketlens.operators.validation import OBJ, validate
+from marketlens.operators.validation import OBJ, with_acceptance
 from marketlens.session import ship_package
 
 KEY = ["stock_symbol", "window_start"]
@@ -76,19 +76,23 @@ def feed_records(feed: DataFrame, listings: DataFrame, kinds=None, with_context:
     Columns: seq, kind, stock_symbol, timestamp, ts, the tick fields, ``close``
     (closing_price unless NaN) and, with ``with_context``, the context fields.
     ``kinds`` restricts the record kinds kept (default: all)."""
-    v = validate(feed, listings, economic_optional=economic_optional)
+    v = with_acceptance(feed, listings, economic_optional=economic_optional)
     obj = F.col(OBJ)
     fields = TICK_FIELDS + (CONTEXT_FIELDS if with_context else ())
-    out = v.where(F.col("error").isNull()).select(
-        "seq",
+    decoded = v.select(
+        "seq", "_accepted",
         kind(obj).alias("kind"),
         J.as_string(J.member(obj, "stock_symbol")).alias("stock_symbol"),
         J.as_double(J.member(obj, "timestamp")).alias("timestamp"),
         event_ts(obj).alias("ts"),
         *[_GETTERS[t](J.member(obj, name)).alias(name) for name, t in fields],
-    ).where(F.col("ts").isNotNull())
+    )
+    keep = F.col("_accepted") & F.col("ts").isNotNull()
     if kinds is not None:
-        out = out.where(F.col("kind").isin(list(kinds)))
+        keep = keep & F.col("kind").isin(list(kinds))
+    # Filter the decoded values themselves: behind the fence Catalyst cannot
+    # push the filter down and re-derive each value inside its condition.
+    out = J.fence(decoded).where(keep).drop("_accepted")
     return out.withColumn("close", F.when(~F.isnan("closing_price"), F.col("closing_price")))
 
 

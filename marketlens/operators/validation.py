@@ -101,6 +101,38 @@ def validation_error(obj: Column, listed: Column, economic_optional: bool = Fals
     )
 
 
+def is_accepted(obj: Column, listed: Column, data_type: Column, economic_optional: bool = False) -> Column:
+    """True exactly when ``validation_error`` is NULL, as a plain boolean
+    chain (cheaper to evaluate than building the message)."""
+    symbol_ok = listed
+    if economic_optional:
+        sym = J.member(obj, "stock_symbol")
+        symbol_ok = listed | ((data_type == F.lit(C.ECONOMIC_INDICATOR)) & (sym.isNull() | F.is_variant_null(sym)))
+    def all_present(fields):
+        cond = F.lit(True)
+        for f in fields:
+            cond = cond & J.has(obj, f)
+        return cond
+    typed_ok = F.lit(False)
+    for kind, fields in C.REQUIRED_BY_TYPE.items():
+        typed_ok = typed_ok | ((data_type == F.lit(kind)) & all_present(fields))
+    shape_ok = F.when(J.has(obj, "data_type"), F.coalesce(typed_ok, F.lit(False))).otherwise(
+        all_present(C.REQUIRED_TICK_FIELDS))
+    return F.coalesce(obj.isNotNull() & J.has(obj, "timestamp") & F.coalesce(symbol_ok, F.lit(False)) & shape_ok,
+                      F.lit(False))
+
+
+def with_acceptance(feed: DataFrame, listings: DataFrame, payload_col: str = "payload",
+                    economic_optional: bool = False, out: str = "_accepted") -> DataFrame:
+    """Add ``_obj`` and boolean ``out``: the message passes every intake check
+    (``validation_error`` would be NULL), computed without building messages."""
+    parsed = parse_payload(feed, payload_col)
+    listed = with_listing(parsed, listings, symbol_text(F.col(OBJ)))
+    typed = listed.withColumn("_dt", data_type_text(F.col(OBJ)))
+    ok = is_accepted(F.col(OBJ), F.col("_listed"), F.col("_dt"), economic_optional)
+    return typed.withColumn(out, ok).drop("_listed", "_dt")
+
+
 def validate(feed: DataFrame, listings: DataFrame, payload_col: str = "payload",
              economic_optional: bool = False) -> DataFrame:
     """Add ``_obj`` (parsed message) and ``error`` to every feed row."""

@@ -12,8 +12,15 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC: every timestamp here is a UTC instant."""
+    """Session settings every job relies on.
+
+    * The session time zone is UTC: every timestamp here is a UTC instant.
+    * Whole-stage code generation gives up on a stage whose generated method
+      exceeds 8000 bytes of bytecode, the size above which the JVM does not
+      JIT-compile a method.  The JSON-heavy intake stages otherwise run as
+      interpreted bytecode, about twice as slow as the per-operator path."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 
 

@@ -12,15 +12,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "seq") -> DataFrame:
     """Spread a scan over all cores when it has fewer splits than cores.
 
     A table stored as one unsplittable file would otherwise parse its JSON in
-    a single task.  A scan that already has enough splits (the normal case
-    for a large table) is returned unchanged, so no shuffle is added."""
+    a single task.  Rows are hash-partitioned on ``key`` (deterministic, so a
+    retried task sees the same rows, and copies sharing a key meet in one
+    partition).  A scan that already has enough splits (the normal case for a
+    large table) is returned unchanged, so no shuffle is added."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
