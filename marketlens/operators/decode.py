@@ -40,3 +40,15 @@ def event_ts(obj: Column) -> Column:
 def event_time(df: DataFrame, col: str = "timestamp", out: str = "ts") -> DataFrame:
     """Add ``out``, the UTC timestamp of epoch-seconds column ``col``."""
     return df.withColumn(out, epoch_to_ts(F.col(col)))
+
+
+def classify_events(parsed: DataFrame) -> DataFrame:
+    """Parsed message objects with their record ``kind``."""
+    return parsed.where(F.col(OBJ).isNotNull()).withColumn("kind", kind(F.col(OBJ)))
+
+
+def flatten_window(df: DataFrame, window_col: str = "window", keep=("stock_symbol",)) -> DataFrame:
+    """Turn a ``window`` struct into ``window_start`` and ``window_end`` columns."""
+    rest = [c for c in df.columns if c != window_col and c not in keep]
+    return df.select(F.col(f"{window_col}.start").alias("window_start"), F.col(f"{window_col}.end").alias("window_end"),
+                     *keep, *rest)

@@ -153,3 +153,33 @@ def distinct_seq(df: DataFrame) -> DataFrame:
     so deduplicating the narrow result is equivalent to deduplicating the feed
     and shuffles far fewer bytes."""
     return df.dropDuplicates(["seq"])
+
+
+# -- single checks as DataFrame operators ----------------------------------
+
+def require_timestamp(parsed: DataFrame) -> DataFrame:
+    """Add ``missing_timestamp`` to parsed messages (NULL when not an object)."""
+    return parsed.withColumn("missing_timestamp", missing_timestamp(F.col(OBJ)))
+
+
+def symbol_allowlist(parsed: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add ``symbol_ok``: the symbol is a string equal to a listed symbol."""
+    return with_listing(parsed, listings, symbol_text(F.col(OBJ)), "symbol_ok")
+
+
+def known_data_type(parsed: DataFrame) -> DataFrame:
+    """Add ``data_type_ok``: a tick, or one of the four known kinds."""
+    return parsed.withColumn("data_type_ok", data_type_ok(F.col(OBJ)))
+
+
+def required_by_type(parsed: DataFrame) -> DataFrame:
+    """Typed records only, with ``data_type`` and the first ``missing_field``."""
+    dt = data_type_text(F.col(OBJ))
+    typed = parsed.where(F.col(OBJ).isNotNull() & dt.isin(list(C.KNOWN_DATA_TYPES)))
+    return typed.withColumn("data_type", dt).withColumn("missing_field", missing_for_type(F.col(OBJ), F.col("data_type")))
+
+
+def required_tick_fields(parsed: DataFrame) -> DataFrame:
+    """Ticks only, with the first missing price or volume ``missing_field``."""
+    ticks = parsed.where(F.col(OBJ).isNotNull() & ~J.has(F.col(OBJ), "data_type"))
+    return ticks.withColumn("missing_field", first_missing(F.col(OBJ), C.REQUIRED_TICK_FIELDS))

@@ -42,34 +42,26 @@ def validate_economic_optional_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def require_timestamp_job(spark: SparkSession, base: str) -> DataFrame:
-    obj = F.col(V.OBJ)
-    return V.distinct_seq(_parsed(spark, base).select("seq", V.missing_timestamp(obj).alias("missing_timestamp")))
+    return V.distinct_seq(V.require_timestamp(_parsed(spark, base)).select("seq", "missing_timestamp"))
 
 
 def symbol_allowlist_job(spark: SparkSession, base: str) -> DataFrame:
     feed, listings = _inputs(spark, base)
     parsed = V.parse_payload(feed).where(F.col(V.OBJ).isNotNull())
-    flagged = V.with_listing(parsed, listings, V.symbol_text(F.col(V.OBJ)), "symbol_ok")
-    return V.distinct_seq(flagged.select("seq", "symbol_ok"))
+    return V.distinct_seq(V.symbol_allowlist(parsed, listings).select("seq", "symbol_ok"))
 
 
 def known_data_type_job(spark: SparkSession, base: str) -> DataFrame:
-    obj = F.col(V.OBJ)
-    p = _parsed(spark, base).where(obj.isNotNull())
-    return V.distinct_seq(p.select("seq", V.data_type_ok(obj).alias("data_type_ok")))
+    p = _parsed(spark, base).where(F.col(V.OBJ).isNotNull())
+    return V.distinct_seq(V.known_data_type(p).select("seq", "data_type_ok"))
 
 
 def required_by_type_job(spark: SparkSession, base: str) -> DataFrame:
-    obj = F.col(V.OBJ)
-    dt = V.data_type_text(obj)
-    p = _parsed(spark, base).where(obj.isNotNull() & dt.isin(list(C.KNOWN_DATA_TYPES)))
-    return V.distinct_seq(p.select("seq", dt.alias("data_type"), V.missing_for_type(obj, dt).alias("missing_field")))
+    return V.distinct_seq(V.required_by_type(_parsed(spark, base)).select("seq", "data_type", "missing_field"))
 
 
 def required_tick_fields_job(spark: SparkSession, base: str) -> DataFrame:
-    obj = F.col(V.OBJ)
-    p = _parsed(spark, base).where(obj.isNotNull() & ~J.has(obj, "data_type"))
-    return V.distinct_seq(p.select("seq", V.first_missing(obj, C.REQUIRED_TICK_FIELDS).alias("missing_field")))
+    return V.distinct_seq(V.required_tick_fields(_parsed(spark, base)).select("seq", "missing_field"))
 
 
 # -- decoding --------------------------------------------------------------
@@ -86,9 +78,7 @@ def event_time_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_events_job(spark: SparkSession, base: str) -> DataFrame:
-    obj = F.col(V.OBJ)
-    p = _parsed(spark, base).where(obj.isNotNull())
-    return V.distinct_seq(p.select("seq", D.kind(obj).alias("kind")))
+    return V.distinct_seq(D.classify_events(_parsed(spark, base)).select("seq", "kind"))
 
 
 # -- indicators ------------------------------------------------------------
