@@ -69,7 +69,7 @@ def record_signal_ledger_job(spark: SparkSession, base: str) -> DataFrame:
     L.quarantined_signals(signals).write.mode("overwrite").parquet(f"{root}/quarantine")
     L.append_to_ledger(L.accepted_signals(signals), f"{root}/ledger")
     ledger = spark.read.parquet(f"{root}/ledger")
-    return L.signal_stats(ledger, LEDGER_AS_OF, LEDGER_HOURS).select(
+    return L.ledger_stats(ledger, LEDGER_AS_OF, LEDGER_HOURS).select(
         "stock", "total_signals", "buy_signals", "sell_signals", "latest_reason")
 
 

@@ -104,3 +104,17 @@ def test_history_lengths_sum_to_accepted(spark, data_dir):
     assert total == accepted
     snap = ledger_jobs.signal_snapshot_job(spark, base).select(F.to_json("snapshot")).first()[0]
     assert len(json.loads(snap)) == hist.count()
+
+
+def test_ledger_stats_prunes_old_dates(spark, signals, tmp_path):
+    path = str(tmp_path / "ledger")
+    # One made-up signal timestamped in milliseconds lands in the NULL-date partition.
+    extra = spark.createDataFrame([(6, "MSFT", "BUY", "ms stamp", (T0 + 10) * 1000.0)],
+                                  "seq bigint, stock string, action string, reason string, timestamp double")
+    L.append_to_ledger(signals.unionByName(extra), path)
+    ledger = spark.read.parquet(path)
+    got = {r.stock: (r.total_signals, r.buy_signals, r.sell_signals, r.latest_reason)
+           for r in L.ledger_stats(ledger, AS_OF, 1.0).collect()}
+    assert got == {"AAPL": (3, 1, 1, "Positive Sentiment"), "MSFT": (1, 1, 0, "ms stamp")}
+    plan = L.ledger_stats(ledger, AS_OF, 1.0)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "signal_date" in plan
