@@ -2,20 +2,22 @@
 
 Layout of the computation (one shuffle of the feed, whatever the skew):
 
-1. Accepted records (ticks and context records) get their window start and are
-   hash-partitioned by ``(stock_symbol, window_start)`` and sorted by
-   ``(ts, seq)``.  A hot symbol is spread over all of its windows instead of
+1. Accepted records (ticks and context records) get their window and their
+   segment (a slice of the window; the whole window by default) and are
+   hash-partitioned by ``(stock_symbol, segment_start)`` and sorted by
+   ``(ts, seq)``.  A hot symbol is spread over all of its segments instead of
    landing in one task, so no ``Window.partitionBy(symbol)`` ever runs over
-   ticks.
+   ticks; a shorter segment splits a busy symbol's window further.
 2. Inside each segment, running window frames give every tick its previous
    tick's close; replayed copies (same ``seq``) sit next to each other and are
    dropped.
 3. One aggregate per segment, on the same partitioning (no new shuffle), gives
-   moving average, gain and loss sums, the bar, the first and last ticks, the
+   close sums, gain and loss sums, the bar, the first and last ticks, the
    recursive-EMA pieces and the latest context records.
-4. The per-window table, whose size grows with time and not with volume, is
-   ordered per symbol to carry the previous window's last close (for the first
-   change of a window) and the recursive EMA across windows.
+4. The per-segment table, whose size grows with time and not with volume, is
+   ordered per symbol to carry the previous segment's last close (for the first
+   change of a segment) and the recursive EMA across segments, then rolled up
+   into windows.
 
 The previous close therefore crosses window boundaries exactly as a per-symbol
 ``lag`` would, and a NULL close breaks the chain on both sides.
@@ -31,12 +33,13 @@ from pyspark.sql import functions as F
 
 from marketlens import config as C
 from marketlens.functions import json as J
-from marketlens.functions.time import bucket_end, bucket_start
+from marketlens.functions.time import bucket_end, bucket_start, duration_micros
 from marketlens.operators.decode import event_ts, kind
 from marketlens.operators.validation import OBJ, with_acceptance
 from marketlens.session import ship_package
 
 KEY = ["stock_symbol", "window_start"]
+SEG = ["stock_symbol", "segment_start"]
 ORDER = ["ts", "seq"]
 
 TICK_FIELDS = (
@@ -101,19 +104,31 @@ def ticks_only(records: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Segment pass: one shuffle by (symbol, window), running frames inside
+# Segment pass: one shuffle by (symbol, segment), running frames inside
 # --------------------------------------------------------------------------
 
-def segment_rows(records: DataFrame, duration: str = C.WINDOW) -> DataFrame:
-    """Deduplicated records with their window and, for ticks, the previous
-    tick's close inside the same window.
-
-    Adds window_start, is_tick, prev_close (previous tick's close in the
-    window), first_in_window (no earlier tick in the window), close_rank (count
-    of non-NULL closes up to this tick) and window_closes (non-NULL closes in
-    the window)."""
-    r = records.withColumn("window_start", bucket_start(F.col("ts"), duration))
-    w = Window.partitionBy(*KEY).orderBy(*ORDER)
+def _segment_of(duration: str, segment: str | None) -> str:
+    seg = segment or duration
+    if duration_micros(duration) % duration_micros(seg):
+        raise ValueError(f"segment {seg!r} must divide the window {duration!r}")
+    return seg
+
+
+def segment_rows(records: DataFrame, duration: str = C.WINDOW, segment: str | None = None) -> DataFrame:
+    """Deduplicated records with their window, their segment and, for ticks,
+    the previous tick's close inside the same segment.
+
+    A segment is a slice of a window (the whole window by default): rows are
+    hash-partitioned by (symbol, segment) and sorted by (ts, seq), so a busy
+    symbol's window can be spread over several tasks by choosing a shorter
+    ``segment``.  Adds window_start, segment_start, is_tick, prev_close,
+    first_in_segment (no earlier tick in the segment), close_rank (non-NULL
+    closes up to this tick) and segment_closes (non-NULL closes in the
+    segment)."""
+    seg = _segment_of(duration, segment)
+    r = (records.withColumn("window_start", bucket_start(F.col("ts"), duration))
+         .withColumn("segment_start", bucket_start(F.col("ts"), seg)))
+    w = Window.partitionBy(*SEG).orderBy(*ORDER)
     r = r.withColumn("_prev_seq", F.lag("seq").over(w))
     r = r.where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))).drop("_prev_seq")
     is_tick = F.col("kind") == F.lit(C.TICK)
@@ -127,146 +142,192 @@ def segment_rows(records: DataFrame, duration: str = C.WINDOW) -> DataFrame:
         r.withColumn("is_tick", is_tick)
         .withColumn("_prev", prev)
         .withColumn("prev_close", F.col("_prev.c"))
-        .withColumn("first_in_window", F.col("_prev").isNull())
+        .withColumn("first_in_segment", F.col("_prev").isNull())
         .withColumn("close_rank", F.count(tick_nonnull).over(upto))
-        .withColumn("window_closes", F.count(tick_nonnull).over(whole))
+        .withColumn("segment_closes", F.count(tick_nonnull).over(whole))
         .drop("_prev")
     )
 
 
+def _order_struct() -> Column:
+    return F.struct(*[F.col(c) for c in ORDER])
+
+
 def _latest(cond: Column, fields: list[str]) -> Column:
-    order = F.when(cond, F.struct(*[F.col(c) for c in ORDER]))
-    return F.max_by(F.when(cond, F.struct(*[F.col(f) for f in fields])), order)
+    """Fields (plus ts and seq) of the latest row satisfying ``cond``."""
+    value = F.struct(*[F.col(f) for f in fields], *[F.col(c) for c in ORDER])
+    return F.max_by(F.when(cond, value), F.when(cond, _order_struct()))
 
 
 def segment_summary(rows: DataFrame, period: int = C.EMA_PERIOD, with_context: bool = True) -> DataFrame:
-    """One row per (symbol, window) of ``segment_rows`` output.  Runs on the
-    segment partitioning, so Spark adds no exchange."""
+    """One row per (symbol, segment) of ``segment_rows`` output.  It runs on
+    the segment partitioning, so Spark adds no exchange."""
     a = alpha_for(period)
     t = F.col("is_tick")
-    not_first = t & ~F.col("first_in_window")
+    not_first = t & ~F.col("first_in_segment")
     change = F.col("close") - F.col("prev_close")
-    order = F.when(t, F.struct(*[F.col(c) for c in ORDER]))
-    weight = F.pow(F.lit(1.0 - a), (F.col("window_closes") - F.col("close_rank")).cast("double"))
+    order = F.when(t, _order_struct())
+    weight = F.pow(F.lit(1.0 - a), (F.col("segment_closes") - F.col("close_rank")).cast("double"))
     aggs = [
         F.count(F.when(t, F.lit(1))).alias("n_ticks"),
-        F.avg(F.when(t, F.col("close"))).alias("moving_average"),
+        F.sum(F.when(t, F.col("close"))).alias("close_sum"),
+        F.count(F.when(t, F.col("close"))).alias("n_closes"),
         F.coalesce(F.sum(F.when(not_first, F.greatest(change, F.lit(0.0)))), F.lit(0.0)).alias("inner_gain"),
         F.coalesce(F.sum(F.when(not_first, F.greatest(-change, F.lit(0.0)))), F.lit(0.0)).alias("inner_loss"),
         F.min_by(F.when(t, F.struct(F.col("close").alias("close"), F.col("opening_price").alias("open"))), order).alias("first"),
         F.max_by(
             F.when(t, F.struct(
                 F.col("close").alias("close"), F.col("closing_price").alias("closing_price"),
-                F.col("prev_close").alias("prev_close"), F.col("first_in_window").alias("first_in_window"),
+                F.col("prev_close").alias("prev_close"), F.col("first_in_segment").alias("first_in_segment"),
                 F.col("timestamp").alias("timestamp"), F.col("seq").alias("seq"), F.col("ts").alias("ts"))),
             order).alias("last"),
         F.max(F.when(t & ~F.isnan("high"), F.col("high"))).alias("high"),
         F.min(F.when(t & ~F.isnan("low"), F.col("low"))).alias("low"),
         F.sum(F.when(t, F.col("volume"))).alias("volume"),
-        F.count(F.when(t, F.col("close"))).alias("n_closes"),
         F.sum(F.when(t & F.col("close").isNotNull(), F.lit(a) * F.col("close") * weight)).alias("ema_b"),
-        F.min_by(F.col("close"), F.when(t & F.col("close").isNotNull(), F.struct(*[F.col(c) for c in ORDER]))).alias("first_close"),
+        F.min_by(F.col("close"), F.when(t & F.col("close").isNotNull(), _order_struct())).alias("first_close"),
     ]
     if with_context:
         aggs += [
             _latest(F.col("kind") == F.lit(C.NEWS_SENTIMENT), ["sentiment_score", "sentiment_magnitude"]).alias("news"),
             _latest(F.col("kind") == F.lit(C.MARKET_DATA), ["market_cap", "pe_ratio"]).alias("market"),
             _latest(F.col("kind") == F.lit(C.ORDER_BOOK), ["order_type", "price", "quantity"]).alias("orders"),
-            _latest(F.col("kind") == F.lit(C.ECONOMIC_INDICATOR), ["indicator_name", "value", "ts", "seq"]).alias("economy"),
+            _latest(F.col("kind") == F.lit(C.ECONOMIC_INDICATOR), ["indicator_name", "value"]).alias("economy"),
         ]
-    return rows.groupBy(*KEY).agg(*aggs)
+    return rows.groupBy(*SEG, "window_start").agg(*aggs)
 
 
-def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,
-                 horizon: int | None = None) -> DataFrame:
-    """Indicators per symbol window holding a tick, carried across windows.
+def segment_table(summary: DataFrame, period: int = C.EMA_PERIOD, horizon: int | None = None) -> DataFrame:
+    """Segments holding a tick, with what crosses segment boundaries.
 
-    Columns: stock_symbol, window_start, window_end, n_ticks, moving_average,
-    avg_gain, avg_loss, rs, rsi, ema (lag-based, at the last tick),
-    ema_recursive (at the last tick), ema_in (recursive EMA entering the
-    window), the bar fields and the summary's context structs."""
+    Ordered per symbol (this table grows with time, not with volume):
+    prev_last (last close of the previous segment), seg_gain and seg_loss
+    (gain and loss sums including the segment's first change), seg_ema (the
+    lag-based EMA at the segment's last tick), ema_end and ema_in (recursive
+    EMA at the end of the segment and entering it)."""
     a = alpha_for(period)
     m = horizon or default_horizon(period)
     s = summary.where(F.col("n_ticks") > 0)
-    sw = Window.partitionBy("stock_symbol").orderBy("window_start")
-    prev_last = F.lag(F.col("last.close")).over(sw)
-    s = s.withColumn("_prev_last", prev_last)
-    first_change = F.col("first.close") - F.col("_prev_last")
-    gain = (F.col("inner_gain") + F.greatest(first_change, F.lit(0.0))) / F.col("n_ticks")
-    loss = (F.col("inner_loss") + F.greatest(-first_change, F.lit(0.0))) / F.col("n_ticks")
-    s = s.withColumn("avg_gain", gain).withColumn("avg_loss", loss)
-    s = (
-        s.withColumn("rs", F.when(F.col("avg_loss") != 0, F.col("avg_gain") / F.col("avg_loss")))
-        .withColumn("rsi", F.when(F.col("avg_loss") == 0, F.lit(100.0))
-                    .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col("rs"))))
-    )
-    prev_for_last = F.when(F.col("last.first_in_window"), F.col("_prev_last")).otherwise(F.col("last.prev_close"))
+    sw = Window.partitionBy("stock_symbol").orderBy("segment_start")
+    s = s.withColumn("prev_last", F.lag(F.col("last.close")).over(sw))
+    first_change = F.col("first.close") - F.col("prev_last")
+    s = (s.withColumn("seg_gain", F.col("inner_gain") + F.greatest(first_change, F.lit(0.0)))
+         .withColumn("seg_loss", F.col("inner_loss") + F.greatest(-first_change, F.lit(0.0))))
+    prev_for_last = F.when(F.col("last.first_in_segment"), F.col("prev_last")).otherwise(F.col("last.prev_close"))
     s = s.withColumn(
-        "ema",
+        "seg_ema",
         F.when(prev_for_last.isNull(), F.col("last.close"))
         .otherwise(prev_for_last + (F.col("last.close") - prev_for_last) * F.lit(a)),
     )
-    # Recursive EMA: each window maps the incoming EMA e to A * e + B.
+    # Recursive EMA: each segment maps the incoming EMA e to A * e + B.  Older
+    # segments weigh less than 1e-16 after ``m`` segments with a close.
     decay = F.pow(F.lit(1.0 - a), F.col("n_closes").cast("double"))
     b = F.coalesce(F.col("ema_b"), F.lit(0.0))
     own_end = F.when(F.col("n_closes") > 0, decay * F.col("first_close") + b)
     piece = F.struct(decay.alias("A"), b.alias("B"), own_end.alias("own"))
-    frame = sw.rowsBetween(-(m - 1), Window.currentRow)
-    s = s.withColumn("_pieces", F.collect_list(piece).over(frame))
+    s = s.withColumn("_pieces", F.collect_list(piece).over(sw.rowsBetween(-(m - 1), Window.currentRow)))
     fold = F.aggregate(
         "_pieces", F.lit(None).cast("double"),
         lambda acc, x: F.when(acc.isNull(), x["own"]).otherwise(x["A"] * acc + x["B"]),
     )
-    s = s.withColumn("ema_recursive", fold).withColumn("ema_in", F.lag("ema_recursive").over(sw))
+    return s.withColumn("ema_end", fold).withColumn("ema_in", F.lag("ema_end").over(sw)).drop("_pieces")
+
+
+def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,
+                 horizon: int | None = None, split: bool = False) -> DataFrame:
+    """Indicators per symbol window holding a tick, rolled up from segments.
+
+    Columns: stock_symbol, window_start, window_end, n_ticks, moving_average,
+    avg_gain, avg_loss, rs, rsi, ema (lag-based, at the last tick),
+    ema_recursive (at the last tick), ema_in (recursive EMA entering the
+    window), the bar fields, and the latest context records.
+
+    ``split`` says segments are shorter than windows: context records are
+    then rolled up from every segment of the window, ticks or not."""
+    seg = segment_table(summary, period, horizon)
+    by_segment = F.col("segment_start")
+    last = F.struct(
+        F.col("last.close").alias("close"), F.col("last.closing_price").alias("closing_price"),
+        F.col("last.timestamp").alias("timestamp"), F.col("last.seq").alias("seq"), F.col("last.ts").alias("ts"),
+        F.col("seg_ema").alias("ema"), F.col("ema_end").alias("ema_recursive"))
+    aggs = [
+        F.sum("n_ticks").alias("n_ticks"),
+        F.sum("close_sum").alias("_close_sum"),
+        F.sum("n_closes").alias("_n_closes"),
+        F.sum("seg_gain").alias("_gain"),
+        F.sum("seg_loss").alias("_loss"),
+        F.min_by(F.col("first.open"), by_segment).alias("opening_price"),
+        F.min_by(F.col("ema_in"), by_segment).alias("ema_in"),
+        F.max_by(last, by_segment).alias("_last"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
+    ]
+    context = [c for c in ("news", "market", "orders") if c in summary.columns]
+
+    def latest_of(c):
+        return F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}.ts"), F.col(f"{c}.seq")))).alias(c)
+    if not split:
+        aggs += [latest_of(c) for c in context]
+    w = seg.groupBy("stock_symbol", "window_start").agg(*aggs)
+    if split and context:
+        ctx = summary.groupBy("stock_symbol", "window_start").agg(*[latest_of(c) for c in context])
+        w = w.join(ctx, ["stock_symbol", "window_start"], "left")
+    n = F.col("n_ticks").cast("double")
+    w = (w.withColumn("moving_average", F.when(F.col("_n_closes") > 0, F.col("_close_sum") / F.col("_n_closes")))
+         .withColumn("avg_gain", F.col("_gain") / n).withColumn("avg_loss", F.col("_loss") / n))
+    w = (w.withColumn("rs", F.when(F.col("avg_loss") != 0, F.col("avg_gain") / F.col("avg_loss")))
+         .withColumn("rsi", F.when(F.col("avg_loss") == 0, F.lit(100.0))
+                     .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col("rs")))))
     if "economy" in summary.columns:
         # Economic records belong to every symbol's window: take the latest of
         # the window over all symbols (windows without ticks included) from the
-        # per-window table, which is bounded by time, and join on window_start.
+        # segment table, which is bounded by time, and join on window_start.
         economy = (
             summary.where(F.col("economy").isNotNull())
             .groupBy("window_start")
-            .agg(F.max_by("economy", F.struct(F.col("economy.ts"), F.col("economy.seq"))).alias("_economy"))
+            .agg(F.max_by("economy", F.struct(F.col("economy.ts"), F.col("economy.seq"))).alias("economy"))
         )
-        s = s.drop("economy").join(economy, "window_start", "left").withColumnRenamed("_economy", "economy")
-    return s.select(
+        w = w.join(economy, "window_start", "left")
+        context.append("economy")
+    return w.select(
         "stock_symbol", "window_start", bucket_end(F.col("window_start"), duration).alias("window_end"),
-        "n_ticks", "moving_average", "avg_gain", "avg_loss", "rs", "rsi", "ema", "ema_recursive", "ema_in",
-        F.col("first.open").alias("opening_price"), "high", "low",
-        F.col("last.closing_price").alias("closing_price"), F.col("last.close").alias("close"), "volume",
-        F.col("last.timestamp").alias("timestamp"), F.col("last.seq").alias("seq"), F.col("last.ts").alias("last_ts"),
-        "_prev_last",
-        *[c for c in ("news", "market", "orders", "economy") if c in summary.columns],
+        "n_ticks", "moving_average", "avg_gain", "avg_loss", "rs", "rsi",
+        F.col("_last.ema").alias("ema"), F.col("_last.ema_recursive").alias("ema_recursive"), "ema_in",
+        "opening_price", "high", "low", F.col("_last.closing_price").alias("closing_price"),
+        F.col("_last.close").alias("close"), "volume", F.col("_last.timestamp").alias("timestamp"),
+        F.col("_last.seq").alias("seq"), F.col("_last.ts").alias("last_ts"), *context,
     )
 
 
 def indicator_windows(records: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,
-                      with_context: bool = True, horizon: int | None = None) -> DataFrame:
+                      with_context: bool = True, horizon: int | None = None,
+                      segment: str | None = None) -> DataFrame:
     """``window_table`` straight from accepted records."""
-    rows = segment_rows(records, duration)
-    return window_table(segment_summary(rows, period, with_context), duration, period, horizon)
+    rows = segment_rows(records, duration, segment)
+    split = _segment_of(duration, segment) != duration
+    return window_table(segment_summary(rows, period, with_context), duration, period, horizon, split)
 
 
 # --------------------------------------------------------------------------
 # Per-tick operators
 # --------------------------------------------------------------------------
 
-def tick_changes(records: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD) -> DataFrame:
+def tick_changes(records: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,
+                 segment: str | None = None) -> DataFrame:
     """Every tick with ``prev`` (previous tick's close of its symbol in
     (ts, seq) order, across windows), ``change``, ``gain``, ``loss`` and the
     lag-based ``ema``.
 
-    Only the first tick of each window needs the previous window's last close;
-    it comes from the per-window table, joined on the segment key the ticks are
-    already partitioned by."""
+    Only the first tick of each segment needs the previous segment's last
+    close; it comes from the segment table, joined on the segment key the
+    ticks are already partitioned by."""
     a = alpha_for(period)
-    rows = segment_rows(ticks_only(records), duration)
+    rows = segment_rows(ticks_only(records), duration, segment)
     summary = segment_summary(rows, period, with_context=False)
-    carry = (
-        summary.where(F.col("n_ticks") > 0)
-        .select(*KEY, F.lag(F.col("last.close")).over(Window.partitionBy("stock_symbol").orderBy("window_start")).alias("_carry"))
-    )
-    joined = rows.join(carry, KEY, "left")
-    prev = F.when(F.col("first_in_window"), F.col("_carry")).otherwise(F.col("prev_close"))
+    sw = Window.partitionBy("stock_symbol").orderBy("segment_start")
+    carry = (summary.where(F.col("n_ticks") > 0)
+             .select(*SEG, F.lag(F.col("last.close")).over(sw).alias("_carry")))
+    joined = rows.join(carry, SEG, "left")
+    prev = F.when(F.col("first_in_segment"), F.col("_carry")).otherwise(F.col("prev_close"))
     change = F.col("close") - F.col("prev")
     return (
         joined.withColumn("prev", prev)
@@ -295,21 +356,21 @@ def ema_lag(records: DataFrame, period: int = C.EMA_PERIOD, duration: str = C.WI
 
 
 def _ema_partition(alpha: float):
-    """Per-partition recursion over rows sorted by (symbol, window, ts, seq).
+    """Per-partition recursion over rows sorted by (symbol, segment, ts, seq).
 
     Rows come in Arrow batches, so memory stays bounded however large a
-    window is; the running EMA is carried across batch boundaries."""
+    segment is; the running EMA is carried across batch boundaries."""
     def run(batches):
         key = None
         e = None
         for pdf in batches:
             out = []
             syms = pdf["stock_symbol"].tolist()
-            wins = pdf["window_start"].tolist()
+            segs = pdf["segment_start"].tolist()
             closes = pdf["close"].tolist()
             ein = pdf["ema_in"].tolist()
             for i in range(len(pdf)):
-                k = (syms[i], wins[i])
+                k = (syms[i], segs[i])
                 if k != key:
                     key = k
                     e = None if pd.isna(ein[i]) else float(ein[i])
@@ -322,17 +383,17 @@ def _ema_partition(alpha: float):
 
 
 def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str = C.WINDOW,
-                  horizon: int | None = None) -> DataFrame:
+                  horizon: int | None = None, segment: str | None = None) -> DataFrame:
     """The standard recursive EMA per tick: starts at the symbol's first
     non-NULL close, NULL closes keep the previous value.
 
-    The EMA entering each window comes from the per-window table; inside a
-    window the recursion runs over the sorted partition in Arrow batches."""
+    The EMA entering each segment comes from the segment table; inside a
+    segment the recursion runs over the sorted partition in Arrow batches."""
     ticks = ticks_only(records)
-    rows = segment_rows(ticks, duration)
-    windows = window_table(segment_summary(rows, period, with_context=False), duration, period, horizon)
-    joined = rows.select("seq", *KEY, "ts", "close").join(windows.select(*KEY, "ema_in"), KEY, "left")
-    ordered = joined.sortWithinPartitions(*KEY, *ORDER)
+    rows = segment_rows(ticks, duration, segment)
+    segs = segment_table(segment_summary(rows, period, with_context=False), period, horizon)
+    joined = rows.select("seq", *SEG, "ts", "close").join(segs.select(*SEG, "ema_in"), SEG, "left")
+    ordered = joined.sortWithinPartitions(*SEG, *ORDER)
     ship_package(records.sparkSession)
     return ordered.mapInPandas(_ema_partition(alpha_for(period)), "seq bigint, stock_symbol string, ema double")
 

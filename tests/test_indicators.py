@@ -146,3 +146,25 @@ def test_plan_has_one_feed_shuffle_and_no_python(spark, data_dir):
     assert plan.count("from_json") == 1
     assert "hashpartitioning(stock_symbol" in plan
     assert C.WINDOW == "5 minutes"
+
+
+def test_shorter_segments_give_the_same_windows(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    from marketlens.sources import tables
+    records = I.feed_records(tables.market_feed(spark, base), tables.listings(spark, base))
+    cols = ["n_ticks", "moving_average", "avg_gain", "avg_loss", "rsi", "ema", "ema_recursive", "close",
+            "opening_price", "high", "low", "volume", "seq"]
+    whole = {(r.stock_symbol, r.window_start): r for r in I.indicator_windows(records).collect()}
+    split = {(r.stock_symbol, r.window_start): r for r in I.indicator_windows(records, segment="1 minute").collect()}
+    assert set(whole) == set(split)
+    for k, r in whole.items():
+        for c in cols:
+            assert same(getattr(r, c), getattr(split[k], c)), (k, c)
+        assert same(r["news"].sentiment_score if r["news"] else None,
+                    split[k]["news"].sentiment_score if split[k]["news"] else None)
+    a = {r.seq: r.ema for r in I.ema_recursive(records).collect()}
+    b = {r.seq: r.ema for r in I.ema_recursive(records, segment="30 seconds").collect()}
+    assert a.keys() == b.keys() and all(same(a[k], b[k]) for k in a)
+    c = {r.seq: r.change for r in I.tick_changes(records, segment="1 minute").collect()}
+    d = {r.seq: r.change for r in I.tick_changes(records).collect()}
+    assert c.keys() == d.keys() and all(same(c[k], d[k]) for k in c)
