@@ -60,8 +60,9 @@ def alpha_for(period: int) -> float:
 
 
 def default_horizon(period: int, tolerance: float = 1e-16) -> int:
-    """Windows to fold when carrying the recursive EMA: older windows weigh less
-    than ``tolerance`` (each window with a close shrinks them by 1 - alpha)."""
+    """Closes to look back when carrying the recursive EMA across segments:
+    anything older weighs less than ``tolerance`` (each close shrinks it by
+    1 - alpha)."""
     a = alpha_for(period)
     if a >= 1.0:
         return 1
@@ -219,18 +220,25 @@ def segment_table(summary: DataFrame, period: int = C.EMA_PERIOD, horizon: int |
         F.when(prev_for_last.isNull(), F.col("last.close"))
         .otherwise(prev_for_last + (F.col("last.close") - prev_for_last) * F.lit(a)),
     )
-    # Recursive EMA: each segment maps the incoming EMA e to A * e + B.  Older
-    # segments weigh less than 1e-16 after ``m`` segments with a close.
+    # Recursive EMA: each segment maps the incoming EMA e to A * e + B, with
+    # A = (1 - alpha) ** closes.  The fold starts at the oldest segment whose
+    # close count reaches back ``m`` closes, taking that segment's own start;
+    # anything older weighs less than (1 - alpha) ** m, below 1e-16.  The frame
+    # is a range over the running close count, so a segment with many closes
+    # needs few predecessors.
     decay = F.pow(F.lit(1.0 - a), F.col("n_closes").cast("double"))
     b = F.coalesce(F.col("ema_b"), F.lit(0.0))
     own_end = F.when(F.col("n_closes") > 0, decay * F.col("first_close") + b)
     piece = F.struct(decay.alias("A"), b.alias("B"), own_end.alias("own"))
-    s = s.withColumn("_pieces", F.collect_list(piece).over(sw.rowsBetween(-(m - 1), Window.currentRow)))
+    s = s.withColumn("_closes_so_far", F.sum("n_closes").over(sw.rowsBetween(Window.unboundedPreceding, 0)))
+    by_closes = Window.partitionBy("stock_symbol").orderBy("_closes_so_far").rangeBetween(-m, 0)
+    s = s.withColumn("_pieces", F.collect_list(piece).over(by_closes))
     fold = F.aggregate(
         "_pieces", F.lit(None).cast("double"),
         lambda acc, x: F.when(acc.isNull(), x["own"]).otherwise(x["A"] * acc + x["B"]),
     )
-    return s.withColumn("ema_end", fold).withColumn("ema_in", F.lag("ema_end").over(sw)).drop("_pieces")
+    return (s.withColumn("ema_end", fold).withColumn("ema_in", F.lag("ema_end").over(sw))
+            .drop("_pieces", "_closes_so_far"))
 
 
 def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,

@@ -168,3 +168,34 @@ def test_shorter_segments_give_the_same_windows(spark, data_dir):
     c = {r.seq: r.change for r in I.tick_changes(records, segment="1 minute").collect()}
     d = {r.seq: r.change for r in I.tick_changes(records).collect()}
     assert c.keys() == d.keys() and all(same(c[k], d[k]) for k in c)
+
+
+def test_recursive_ema_beyond_the_fold_horizon(spark):
+    # 600 made-up ticks, one to three per window, so the carry crosses far more
+    # windows than the fold looks back.
+    import random
+    rnd = random.Random(11)
+    payloads, t = [], 0.0
+    for _ in range(600):
+        t += rnd.choice([30.0, 90.0, 290.0, 310.0])
+        close = None if rnd.random() < 0.05 else round(100 + rnd.uniform(-20, 20), 2)
+        payloads.append(tick("AAPL", t, close))
+    feed = make_feed(spark, payloads)
+    records = I.feed_records(feed, make_listings(spark))
+    got = {int(r.window_start.timestamp() - T0): r.ema_recursive for r in I.indicator_windows(records).collect()}
+    e, last = None, {}
+    for p in payloads:
+        c = p["closing_price"]
+        if c is not None:
+            e = c if e is None else e + (c - e) * (2 / 15)
+        w = int((p["timestamp"] - T0) // 300 * 300)
+        last[w] = e
+    assert set(got) == set(last)
+    assert all(same(got[w], last[w], 1e-12) for w in last)
+    per_tick = {r.seq: r.ema for r in I.ema_recursive(records).collect()}
+    e = None
+    for i, p in enumerate(payloads):
+        c = p["closing_price"]
+        if c is not None:
+            e = c if e is None else e + (c - e) * (2 / 15)
+        assert same(per_tick[i + 1], e, 1e-12)
