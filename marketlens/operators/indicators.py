@@ -25,8 +25,6 @@ The previous close therefore crosses window boundaries exactly as a per-symbol
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,16 +57,6 @@ def alpha_for(period: int) -> float:
     return 2.0 / (period + 1)
 
 
-def default_horizon(period: int, tolerance: float = 1e-16) -> int:
-    """Closes to look back when carrying the recursive EMA across segments:
-    anything older weighs less than ``tolerance`` (each close shrinks it by
-    1 - alpha)."""
-    a = alpha_for(period)
-    if a >= 1.0:
-        return 1
-    return int(math.ceil(math.log(tolerance) / math.log(1.0 - a))) + 1
-
-
 # --------------------------------------------------------------------------
 # Records
 # --------------------------------------------------------------------------
@@ -198,16 +186,16 @@ def segment_summary(rows: DataFrame, period: int = C.EMA_PERIOD, with_context: b
     return rows.groupBy(*SEG, "window_start").agg(*aggs)
 
 
-def segment_table(summary: DataFrame, period: int = C.EMA_PERIOD, horizon: int | None = None) -> DataFrame:
+def segment_table(summary: DataFrame, period: int = C.EMA_PERIOD, recursive: bool = True) -> DataFrame:
     """Segments holding a tick, with what crosses segment boundaries.
 
     Ordered per symbol (this table grows with time, not with volume):
     prev_last (last close of the previous segment), seg_gain and seg_loss
     (gain and loss sums including the segment's first change), seg_ema (the
-    lag-based EMA at the segment's last tick), ema_end and ema_in (recursive
-    EMA at the end of the segment and entering it)."""
+    lag-based EMA at the segment's last tick) and, with ``recursive``,
+    ema_end and ema_in (recursive EMA at the end of the segment and entering
+    it)."""
     a = alpha_for(period)
-    m = horizon or default_horizon(period)
     s = summary.where(F.col("n_ticks") > 0)
     sw = Window.partitionBy("stock_symbol").orderBy("segment_start")
     s = s.withColumn("prev_last", F.lag(F.col("last.close")).over(sw))
@@ -220,44 +208,55 @@ def segment_table(summary: DataFrame, period: int = C.EMA_PERIOD, horizon: int |
         F.when(prev_for_last.isNull(), F.col("last.close"))
         .otherwise(prev_for_last + (F.col("last.close") - prev_for_last) * F.lit(a)),
     )
-    # Recursive EMA: each segment maps the incoming EMA e to A * e + B, with
-    # A = (1 - alpha) ** closes.  The fold starts at the oldest segment whose
-    # close count reaches back ``m`` closes, taking that segment's own start;
-    # anything older weighs less than (1 - alpha) ** m, below 1e-16.  The frame
-    # is a range over the running close count, so a segment with many closes
-    # needs few predecessors.
-    decay = F.pow(F.lit(1.0 - a), F.col("n_closes").cast("double"))
-    b = F.coalesce(F.col("ema_b"), F.lit(0.0))
-    own_end = F.when(F.col("n_closes") > 0, decay * F.col("first_close") + b)
-    piece = F.struct(decay.alias("A"), b.alias("B"), own_end.alias("own"))
-    s = s.withColumn("_closes_so_far", F.sum("n_closes").over(sw.rowsBetween(Window.unboundedPreceding, 0)))
-    by_closes = Window.partitionBy("stock_symbol").orderBy("_closes_so_far").rangeBetween(-m, 0)
-    s = s.withColumn("_pieces", F.collect_list(piece).over(by_closes))
-    fold = F.aggregate(
-        "_pieces", F.lit(None).cast("double"),
-        lambda acc, x: F.when(acc.isNull(), x["own"]).otherwise(x["A"] * acc + x["B"]),
-    )
-    return (s.withColumn("ema_end", fold).withColumn("ema_in", F.lag("ema_end").over(sw))
-            .drop("_pieces", "_closes_so_far"))
+    if not recursive:
+        return s
+    # Recursive EMA: each segment maps the incoming EMA e to A * e + B with
+    # A = (1 - alpha) ** closes; the symbol's first segment with a close starts
+    # from its own first close.  This chains one step per segment, so it runs
+    # per symbol over the segment table (bounded by time, not by volume).
+    carry = s.select(*SEG, "n_closes", "ema_b", "first_close")
+    ship_package(summary.sparkSession)
+    emas = carry.groupBy("stock_symbol").applyInPandas(
+        _segment_ema(a), "stock_symbol string, segment_start timestamp, ema_end double, ema_in double")
+    return s.join(emas, SEG, "left")
+
+
+def _segment_ema(alpha: float):
+    """Per-symbol recursion over its segments in time order."""
+    decay = 1.0 - alpha
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("segment_start", kind="stable")
+        e = None
+        ends, ins = [], []
+        for n, b, first in zip(pdf["n_closes"].tolist(), pdf["ema_b"].tolist(), pdf["first_close"].tolist()):
+            ins.append(e)
+            if n > 0:
+                a_n = decay ** n
+                e = a_n * first + b if e is None else a_n * e + b
+            ends.append(e)
+        return pd.DataFrame({"stock_symbol": pdf["stock_symbol"].to_numpy(),
+                             "segment_start": pdf["segment_start"].to_numpy(), "ema_end": ends, "ema_in": ins})
+    return run
 
 
 def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,
-                 horizon: int | None = None, split: bool = False) -> DataFrame:
+                 recursive: bool = False, split: bool = False) -> DataFrame:
     """Indicators per symbol window holding a tick, rolled up from segments.
 
     Columns: stock_symbol, window_start, window_end, n_ticks, moving_average,
-    avg_gain, avg_loss, rs, rsi, ema (lag-based, at the last tick),
-    ema_recursive (at the last tick), ema_in (recursive EMA entering the
-    window), the bar fields, and the latest context records.
+    avg_gain, avg_loss, rs, rsi, ema (lag-based, at the last tick), the bar
+    fields and the latest context records; with ``recursive`` also
+    ema_recursive (at the last tick) and ema_in (entering the window).
 
     ``split`` says segments are shorter than windows: context records are
     then rolled up from every segment of the window, ticks or not."""
-    seg = segment_table(summary, period, horizon)
+    seg = segment_table(summary, period, recursive)
     by_segment = F.col("segment_start")
     last = F.struct(
         F.col("last.close").alias("close"), F.col("last.closing_price").alias("closing_price"),
         F.col("last.timestamp").alias("timestamp"), F.col("last.seq").alias("seq"), F.col("last.ts").alias("ts"),
-        F.col("seg_ema").alias("ema"), F.col("ema_end").alias("ema_recursive"))
+        F.col("seg_ema").alias("ema"))
     aggs = [
         F.sum("n_ticks").alias("n_ticks"),
         F.sum("close_sum").alias("_close_sum"),
@@ -265,10 +264,11 @@ def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.E
         F.sum("seg_gain").alias("_gain"),
         F.sum("seg_loss").alias("_loss"),
         F.min_by(F.col("first.open"), by_segment).alias("opening_price"),
-        F.min_by(F.col("ema_in"), by_segment).alias("ema_in"),
         F.max_by(last, by_segment).alias("_last"),
         F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
     ]
+    if recursive:
+        aggs += [F.max_by("ema_end", by_segment).alias("ema_recursive"), F.min_by("ema_in", by_segment).alias("ema_in")]
     context = [c for c in ("news", "market", "orders") if c in summary.columns]
 
     def latest_of(c):
@@ -299,7 +299,7 @@ def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.E
     return w.select(
         "stock_symbol", "window_start", bucket_end(F.col("window_start"), duration).alias("window_end"),
         "n_ticks", "moving_average", "avg_gain", "avg_loss", "rs", "rsi",
-        F.col("_last.ema").alias("ema"), F.col("_last.ema_recursive").alias("ema_recursive"), "ema_in",
+        F.col("_last.ema").alias("ema"), *(["ema_recursive", "ema_in"] if recursive else []),
         "opening_price", "high", "low", F.col("_last.closing_price").alias("closing_price"),
         F.col("_last.close").alias("close"), "volume", F.col("_last.timestamp").alias("timestamp"),
         F.col("_last.seq").alias("seq"), F.col("_last.ts").alias("last_ts"), *context,
@@ -307,12 +307,12 @@ def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.E
 
 
 def indicator_windows(records: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,
-                      with_context: bool = True, horizon: int | None = None,
+                      with_context: bool = True, recursive: bool = False,
                       segment: str | None = None) -> DataFrame:
     """``window_table`` straight from accepted records."""
     rows = segment_rows(records, duration, segment)
     split = _segment_of(duration, segment) != duration
-    return window_table(segment_summary(rows, period, with_context), duration, period, horizon, split)
+    return window_table(segment_summary(rows, period, with_context), duration, period, recursive, split)
 
 
 # --------------------------------------------------------------------------
@@ -391,7 +391,7 @@ def _ema_partition(alpha: float):
 
 
 def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str = C.WINDOW,
-                  horizon: int | None = None, segment: str | None = None) -> DataFrame:
+                  segment: str | None = None) -> DataFrame:
     """The standard recursive EMA per tick: starts at the symbol's first
     non-NULL close, NULL closes keep the previous value.
 
@@ -399,7 +399,7 @@ def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str
     segment the recursion runs over the sorted partition in Arrow batches."""
     ticks = ticks_only(records)
     rows = segment_rows(ticks, duration, segment)
-    segs = segment_table(segment_summary(rows, period, with_context=False), period, horizon)
+    segs = segment_table(segment_summary(rows, period, with_context=False), period, recursive=True)
     joined = rows.select("seq", *SEG, "ts", "close").join(segs.select(*SEG, "ema_in"), SEG, "left")
     ordered = joined.sortWithinPartitions(*SEG, *ORDER)
     ship_package(records.sparkSession)

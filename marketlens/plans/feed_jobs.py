@@ -147,7 +147,7 @@ def window_signals_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_signals_recursive_ema_job(spark: SparkSession, base: str) -> DataFrame:
-    windows = I.indicator_windows(_records(spark, base))
+    windows = I.indicator_windows(_records(spark, base), recursive=True)
     return S.window_signals(windows, ema_col="ema_recursive")
 
 

@@ -40,7 +40,7 @@ def _vector_feed(spark, reverse=False):
 @pytest.mark.parametrize("reverse", [False, True])
 def test_worked_vectors(spark, reverse):
     records = I.feed_records(_vector_feed(spark, reverse), make_listings(spark))
-    win = I.indicator_windows(records).collect()
+    win = I.indicator_windows(records, recursive=True).collect()
     got = {(r.stock_symbol, int(r.window_start.timestamp() - T0)): r for r in win}
     assert set(got) == set(EXPECTED)
     signals = {(r.stock, int(r.window_start.timestamp() - T0)): (r.action, r.reason)
@@ -58,7 +58,7 @@ def test_worked_vectors(spark, reverse):
 def test_recursive_ema_signals_hold(spark):
     records = I.feed_records(_vector_feed(spark), make_listings(spark))
     sig = {(r.stock, int(r.window_start.timestamp() - T0)): r.action
-           for r in S.window_signals(I.indicator_windows(records), ema_col="ema_recursive").collect()}
+           for r in S.window_signals(I.indicator_windows(records, recursive=True), ema_col="ema_recursive").collect()}
     assert sig[("GOOGL", 0)] == "HOLD" and sig[("TSLA", 0)] == "HOLD"
 
 
@@ -154,8 +154,8 @@ def test_shorter_segments_give_the_same_windows(spark, data_dir):
     records = I.feed_records(tables.market_feed(spark, base), tables.listings(spark, base))
     cols = ["n_ticks", "moving_average", "avg_gain", "avg_loss", "rsi", "ema", "ema_recursive", "close",
             "opening_price", "high", "low", "volume", "seq"]
-    whole = {(r.stock_symbol, r.window_start): r for r in I.indicator_windows(records).collect()}
-    split = {(r.stock_symbol, r.window_start): r for r in I.indicator_windows(records, segment="1 minute").collect()}
+    whole = {(r.stock_symbol, r.window_start): r for r in I.indicator_windows(records, recursive=True).collect()}
+    split = {(r.stock_symbol, r.window_start): r for r in I.indicator_windows(records, segment="1 minute", recursive=True).collect()}
     assert set(whole) == set(split)
     for k, r in whole.items():
         for c in cols:
@@ -182,7 +182,7 @@ def test_recursive_ema_beyond_the_fold_horizon(spark):
         payloads.append(tick("AAPL", t, close))
     feed = make_feed(spark, payloads)
     records = I.feed_records(feed, make_listings(spark))
-    got = {int(r.window_start.timestamp() - T0): r.ema_recursive for r in I.indicator_windows(records).collect()}
+    got = {int(r.window_start.timestamp() - T0): r.ema_recursive for r in I.indicator_windows(records, recursive=True).collect()}
     e, last = None, {}
     for p in payloads:
         c = p["closing_price"]

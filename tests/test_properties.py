@@ -22,7 +22,7 @@ def test_windows_match_recursion_and_stay_in_range(spark, rows):
     payloads = [tick(sym, t, c) for sym, t, c in rows]
     feed = make_feed(spark, payloads)
     records = I.feed_records(feed, make_listings(spark))
-    got = {(r.stock_symbol, int(r.window_start.timestamp() - T0)): r for r in I.indicator_windows(records).collect()}
+    got = {(r.stock_symbol, int(r.window_start.timestamp() - T0)): r for r in I.indicator_windows(records, recursive=True).collect()}
     recs = [dict(seq=i + 1, kind="tick", sym=s, timestamp=T0 + t, tsu=int(round((T0 + t) * 1e6)), close=c, score=None)
             for i, (s, t, c) in enumerate(rows)]
     expected = windows(tick_series(recs), recs)

@@ -168,7 +168,7 @@ def test_stateful_indicators_match_batch(spark):
                                                dropped_path=f"{root}/d"), f"{root}/ckpt")
     got = {(r.stock_symbol, int(r.window_start.timestamp() - T0)): r for r in spark.read.parquet(f"{root}/w").collect()}
     batch = {(r.stock_symbol, int(r.window_start.timestamp() - T0)): r
-             for r in I.indicator_windows(I.feed_records(feed, listings)).collect()}
+             for r in I.indicator_windows(I.feed_records(feed, listings), recursive=True).collect()}
     closed = {k for k in batch if k[1] < 86400}
     assert closed <= set(got)
     for k in closed:
