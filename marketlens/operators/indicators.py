@@ -25,6 +25,8 @@ The previous close therefore crosses window boundaries exactly as a per-symbol
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -210,34 +212,42 @@ def segment_table(summary: DataFrame, period: int = C.EMA_PERIOD, recursive: boo
     )
     if not recursive:
         return s
-    # Recursive EMA: each segment maps the incoming EMA e to A * e + B with
-    # A = (1 - alpha) ** closes; the symbol's first segment with a close starts
-    # from its own first close.  This chains one step per segment, so it runs
-    # per symbol over the segment table (bounded by time, not by volume).
-    carry = s.select(*SEG, "n_closes", "ema_b", "first_close")
-    ship_package(summary.sparkSession)
-    emas = carry.groupBy("stock_symbol").applyInPandas(
-        _segment_ema(a), "stock_symbol string, segment_start timestamp, ema_end double, ema_in double")
-    return s.join(emas, SEG, "left")
-
-
-def _segment_ema(alpha: float):
-    """Per-symbol recursion over its segments in time order."""
-    decay = 1.0 - alpha
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("segment_start", kind="stable")
-        e = None
-        ends, ins = [], []
-        for n, b, first in zip(pdf["n_closes"].tolist(), pdf["ema_b"].tolist(), pdf["first_close"].tolist()):
-            ins.append(e)
-            if n > 0:
-                a_n = decay ** n
-                e = a_n * first + b if e is None else a_n * e + b
-            ends.append(e)
-        return pd.DataFrame({"stock_symbol": pdf["stock_symbol"].to_numpy(),
-                             "segment_start": pdf["segment_start"].to_numpy(), "ema_end": ends, "ema_in": ins})
-    return run
+    return _with_recursive_ema(s, a)
+
+
+def _with_recursive_ema(seg: DataFrame, alpha: float) -> DataFrame:
+    """Add ema_end and ema_in to the per-symbol segment table.
+
+    With K the running count of closes, the EMA after segment j is
+    sum over i <= j of D_i * r**(K_j - K_i), r = 1 - alpha, where D_i is the
+    segment's own contribution (the symbol's first segment with a close
+    contributes its whole start).  Closes are grouped into blocks of ``m``
+    closes; the sum keeps the current and the previous block (older ones weigh
+    below 1e-16), and each block is scaled to its own end so no power exceeds
+    r**-m.  Everything is a running or range window sum: one linear pass."""
+    r = 1.0 - alpha
+    m = max(1, int(math.ceil(math.log(1e-16) / math.log(r)))) if r > 0.0 else 1
+    n = F.col("n_closes")
+    k = F.sum(n).over(Window.partitionBy("stock_symbol").orderBy("segment_start")
+                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seg = seg.withColumn("_k", k).withColumn("_blk", F.floor(F.col("_k") / F.lit(m)))
+    decay = F.pow(F.lit(r), n.cast("double"))
+    b = F.coalesce(F.col("ema_b"), F.lit(0.0))
+    starts = (n > 0) & (F.col("_k") == n)
+    d = F.when(n == 0, F.lit(0.0)).when(starts, decay * F.col("first_close") + b).otherwise(b)
+    scale = F.pow(F.lit(r), ((F.col("_blk") + 1) * F.lit(m) - F.col("_k")).cast("double"))
+    seg = seg.withColumn("_term", d * scale)
+    in_block = (Window.partitionBy("stock_symbol", "_blk").orderBy("segment_start")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prev_block = Window.partitionBy("stock_symbol").orderBy("_blk").rangeBetween(-1, -1)
+    seg = seg.withColumn("_s", F.sum("_term").over(in_block)).withColumn("_p", F.sum("_term").over(prev_block))
+    k_d = F.col("_k").cast("double")
+    blk_end = ((F.col("_blk") + 1) * F.lit(m)).cast("double")
+    end = (F.pow(F.lit(r), k_d - blk_end) * F.col("_s")
+           + F.pow(F.lit(r), k_d - blk_end + F.lit(float(m))) * F.coalesce(F.col("_p"), F.lit(0.0)))
+    seg = seg.withColumn("ema_end", F.when(F.col("_k") > 0, end))
+    sw = Window.partitionBy("stock_symbol").orderBy("segment_start")
+    return seg.withColumn("ema_in", F.lag("ema_end").over(sw)).drop("_k", "_blk", "_term", "_s", "_p")
 
 
 def window_table(summary: DataFrame, duration: str = C.WINDOW, period: int = C.EMA_PERIOD,
