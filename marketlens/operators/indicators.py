@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +35,6 @@ from marketlens.functions import json as J
 from marketlens.functions.time import bucket_end, bucket_start, duration_micros
 from marketlens.operators.decode import event_ts, kind
 from marketlens.operators.validation import OBJ, with_acceptance
-from marketlens.session import ship_package
 
 KEY = ["stock_symbol", "window_start"]
 SEG = ["stock_symbol", "segment_start"]
@@ -373,31 +371,11 @@ def ema_lag(records: DataFrame, period: int = C.EMA_PERIOD, duration: str = C.WI
     return tick_changes(records, duration, period).select("seq", "stock_symbol", "ema")
 
 
-def _ema_partition(alpha: float):
-    """Per-partition recursion over rows sorted by (symbol, segment, ts, seq).
-
-    Rows come in Arrow batches, so memory stays bounded however large a
-    segment is; the running EMA is carried across batch boundaries."""
-    def run(batches):
-        key = None
-        e = None
-        for pdf in batches:
-            out = []
-            syms = pdf["stock_symbol"].tolist()
-            segs = pdf["segment_start"].tolist()
-            closes = pdf["close"].tolist()
-            ein = pdf["ema_in"].tolist()
-            for i in range(len(pdf)):
-                k = (syms[i], segs[i])
-                if k != key:
-                    key = k
-                    e = None if pd.isna(ein[i]) else float(ein[i])
-                c = closes[i]
-                if c is not None and not pd.isna(c):
-                    e = float(c) if e is None else e + (float(c) - e) * alpha
-                out.append(e)
-            yield pd.DataFrame({"seq": pdf["seq"], "stock_symbol": pdf["stock_symbol"], "ema": out})
-    return run
+def _block_size(alpha: float) -> int:
+    """Closes per block when summing EMA weights: a close more than one block
+    back weighs less than 1e-16."""
+    r = 1.0 - alpha
+    return max(1, int(math.ceil(math.log(1e-16) / math.log(r)))) if r > 0.0 else 1
 
 
 def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str = C.WINDOW,
@@ -405,15 +383,36 @@ def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str
     """The standard recursive EMA per tick: starts at the symbol's first
     non-NULL close, NULL closes keep the previous value.
 
-    The EMA entering each segment comes from the segment table; inside a
-    segment the recursion runs over the sorted partition in Arrow batches."""
-    ticks = ticks_only(records)
-    rows = segment_rows(ticks, duration, segment)
+    The EMA entering each segment comes from the segment table.  Inside a
+    segment, with q the rank of a close, the EMA at a tick of rank q_i is
+    r**q_i * ema_in + sum of a * c_j * r**(q_i - q_j) over the closes so far
+    (the symbol's very first close enters whole).  The sum runs in blocks of
+    closes, each scaled to its end, keeping the current and previous block:
+    running and range window sums on the segment partitioning, in the JVM."""
+    a = alpha_for(period)
+    r = 1.0 - a
+    m = _block_size(a)
+    rows = segment_rows(ticks_only(records), duration, segment)
     segs = segment_table(segment_summary(rows, period, with_context=False), period, recursive=True)
-    joined = rows.select("seq", *SEG, "ts", "close").join(segs.select(*SEG, "ema_in"), SEG, "left")
-    ordered = joined.sortWithinPartitions(*SEG, *ORDER)
-    ship_package(records.sparkSession)
-    return ordered.mapInPandas(_ema_partition(alpha_for(period)), "seq bigint, stock_symbol string, ema double")
+    t = rows.select("seq", *SEG, "ts", "close", "close_rank").join(segs.select(*SEG, "ema_in"), SEG, "left")
+    q = F.col("close_rank")
+    t = t.withColumn("_blk", F.floor(q / F.lit(m)))
+    has_close = F.col("close").isNotNull()
+    starts = has_close & F.col("ema_in").isNull() & (q == 1)
+    weight = F.when(starts, F.lit(1.0)).otherwise(F.lit(a))
+    scale = F.pow(F.lit(r), ((F.col("_blk") + 1) * F.lit(m) - q).cast("double"))
+    t = t.withColumn("_term", F.when(has_close, weight * F.col("close") * scale).otherwise(F.lit(0.0)))
+    in_block = (Window.partitionBy(*SEG, "_blk").orderBy(*ORDER)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prev_block = Window.partitionBy(*SEG).orderBy("_blk").rangeBetween(-1, -1)
+    t = t.withColumn("_s", F.sum("_term").over(in_block)).withColumn("_p", F.sum("_term").over(prev_block))
+    qd = q.cast("double")
+    blk_end = ((F.col("_blk") + 1) * F.lit(m)).cast("double")
+    inner = (F.pow(F.lit(r), qd - blk_end) * F.col("_s")
+             + F.pow(F.lit(r), qd - blk_end + F.lit(float(m))) * F.coalesce(F.col("_p"), F.lit(0.0)))
+    carried = F.coalesce(F.pow(F.lit(r), qd) * F.col("ema_in"), F.lit(0.0))
+    ema = F.when(F.col("ema_in").isNotNull() | (q > 0), carried + inner)
+    return t.select("seq", "stock_symbol", ema.alias("ema"))
 
 
 # --------------------------------------------------------------------------
