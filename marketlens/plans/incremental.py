@@ -41,30 +41,39 @@ def _indicators(ticks: DataFrame, duration: str) -> DataFrame:
     return I.compute_indicators(ticks, duration).withColumn("window_day", F.to_date("window_start"))
 
 
-def _append_ticks(ticks: DataFrame, store: str) -> None:
+def _write_ticks(ticks: DataFrame, store: str, part: str) -> None:
+    """Write one batch of ticks to its own folder of the store (a rerun of
+    the same batch replaces it), partitioned by event day."""
     (ticks.withColumn("tick_day", F.to_date("ts"))
-     .write.mode("append").partitionBy("tick_day").parquet(store))
+     .write.mode("overwrite").partitionBy("tick_day").parquet(f"{store}/part={part}"))
+
+
+def _read_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/ticks").drop("part")
 
 
 def build(spark: SparkSession, feed: DataFrame, listings: DataFrame, root: str,
           duration: str = C.WINDOW) -> None:
     """Create the tick store and the indicator table from ``feed``."""
     ticks = I.feed_records(feed, listings, kinds=[C.TICK], with_context=False).dropDuplicates(["seq"])
-    _append_ticks(ticks, f"{root}/ticks")
-    store = spark.read.parquet(f"{root}/ticks").drop("tick_day")
+    _write_ticks(ticks, f"{root}/ticks", "initial")
+    store = _read_ticks(spark, root).drop("tick_day")
     (_indicators(store, duration).write.mode("overwrite").partitionBy("window_day")
      .parquet(f"{root}/indicators"))
 
 
 def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: str, step: int,
           duration: str = C.WINDOW) -> None:
-    """Upsert the windows a batch of arrivals affects into the table."""
+    """Upsert the windows a batch of arrivals affects into the table.
+
+    Rerunning the same ``step`` (a retried batch) rewrites the same tick
+    folder and recomputes the same windows, so it changes nothing more."""
     new_ticks = I.feed_records(arrivals, listings, kinds=[C.TICK], with_context=False).dropDuplicates(["seq"])
     new_ticks = new_ticks.persist()
     if new_ticks.isEmpty():
         new_ticks.unpersist()
         return
-    _append_ticks(new_ticks, f"{root}/ticks")
+    _write_ticks(new_ticks, f"{root}/ticks", f"step-{step}")
     table = spark.read.parquet(f"{root}/indicators")
     new_keys = new_ticks.select("stock_symbol", bucket_start(F.col("ts"), duration).alias("window_start")).distinct()
     # All windows known after the merge, ordered per symbol (bounded by time).
@@ -77,7 +86,7 @@ def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: s
     keys = keys.persist()
     targets = keys.where("_target").select(*KEYS)
     inputs = keys.where("_input").select(*KEYS, F.to_date("window_start").alias("tick_day"))
-    store = spark.read.parquet(f"{root}/ticks")
+    store = _read_ticks(spark, root)
     ticks = (store.withColumn("window_start", bucket_start(F.col("ts"), duration))
              .join(inputs, ["tick_day", "stock_symbol", "window_start"], "left_semi")
              .drop("window_start", "tick_day"))
@@ -92,6 +101,30 @@ def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: s
     new_ticks.unpersist()
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
+def stream_indicator_table(stream: DataFrame, listings: DataFrame, root: str, duration: str = C.WINDOW):
+    """A feed stream kept as an always-current indicator table: each
+    micro-batch is merged as an upsert (the first one builds the table), so
+    late ticks update their window and the next one, and the table equals the
+    batch indicator table over everything seen so far."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not table_exists(spark, f"{root}/indicators"):
+            build(spark, batch, listings, root, duration)
+        else:
+            merge(spark, batch, listings, root, int(batch_id), duration)
+    return stream.writeStream.foreachBatch(run)
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/indicators").select(*INDICATOR_COLUMNS)
+
+
 def merge_indicator_updates_job(spark: SparkSession, base: str) -> DataFrame:
     """Build from arrivals before the initial cutoff, then merge each later
     UTC arrival day in order; returns the final table."""
