@@ -47,6 +47,9 @@ def kafka_sink(messages: DataFrame, servers: str, topic: str) -> DataStreamWrite
 
 
 def file_sink(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Publish a batch of (seq, key, value) messages as JSON-lines files,
-    clustered by key so each key's messages sit together."""
-    messages.repartition("key").sortWithinPartitions("key", "seq").write.mode(mode).json(path)
+    """Publish a batch of (seq, key, value) messages as JSON-lines files.
+
+    Range partitioning on (key, seq) keeps each key's messages together and in
+    offset order while a key holding a large share of the messages is split
+    over several files instead of one task."""
+    messages.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq").write.mode(mode).json(path)
