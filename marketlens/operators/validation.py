@@ -34,10 +34,13 @@ def data_type_text(obj: Column) -> Column:
     return J.as_string(J.member(obj, "data_type"))
 
 
-def with_listing(df: DataFrame, listings: DataFrame, symbol: Column, out: str = "_listed") -> DataFrame:
+def with_listing(df: DataFrame, listings: DataFrame, symbol: Column, out: str = "_listed",
+                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Add boolean ``out``: the symbol equals a listed symbol exactly (no trimming
-    or case folding).  ``listings`` holds one row per symbol."""
-    allow = broadcast_if_small(listings.select(F.col("symbol").alias("_allow_symbol")).where(F.col("_allow_symbol").isNotNull()))
+    or case folding).  ``listings`` holds one row per symbol; it is broadcast
+    when it has at most ``max_broadcast_rows`` rows, else joined by shuffle."""
+    allow = listings.select(F.col("symbol").alias("_allow_symbol")).where(F.col("_allow_symbol").isNotNull())
+    allow = broadcast_if_small(allow, max_broadcast_rows)
     keyed = df.withColumn("_sym_key", symbol)
     joined = keyed.join(allow, keyed["_sym_key"] == allow["_allow_symbol"], "left")
     return joined.withColumn(out, F.col("_allow_symbol").isNotNull()).drop("_sym_key", "_allow_symbol")

@@ -85,3 +85,20 @@ def test_accepted_plus_rejected_is_input(spark, data_dir):
     accepted, rejected = V.split(v)
     n = pd.read_parquet(f"{base}/market_feed.parquet").seq.nunique()
     assert accepted.count() + rejected.count() == n == v.count()
+
+
+def test_allowlist_join_without_broadcast_gives_same_flags(spark):
+    from pyspark.sql import functions as F
+    feed = make_feed(spark, [AAPL, dict(AAPL, stock_symbol="NFLX"), dict(AAPL, stock_symbol=" AAPL"), "{x"])
+    parsed = V.parse_payload(feed)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = V.with_listing(parsed, make_listings(spark), V.symbol_text(F.col(V.OBJ)), "ok", max_broadcast_rows=0)
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        flags = [r.ok for r in big.orderBy("seq").collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert flags == [True, False, False, False]
+    small = V.with_listing(parsed, make_listings(spark), V.symbol_text(F.col(V.OBJ)), "ok")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
