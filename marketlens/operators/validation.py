@@ -186,3 +186,10 @@ def required_tick_fields(parsed: DataFrame) -> DataFrame:
     """Ticks only, with the first missing price or volume ``missing_field``."""
     ticks = parsed.where(F.col(OBJ).isNotNull() & ~J.has(F.col(OBJ), "data_type"))
     return ticks.withColumn("missing_field", first_missing(F.col(OBJ), C.REQUIRED_TICK_FIELDS))
+
+
+def validate_events(feed: DataFrame, listings: DataFrame, payload_col: str = "payload",
+                    economic_optional: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Run every intake check in order and return (accepted, rejected) rows,
+    each with its ``error`` (NULL for accepted); only accepted rows go on."""
+    return split(validate(feed, listings, payload_col, economic_optional))

@@ -53,3 +53,20 @@ def file_sink(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
     offset order while a key holding a large share of the messages is split
     over several files instead of one task."""
     messages.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq").write.mode(mode).json(path)
+
+
+def topic_sink(accepted: DataFrame, fmt: str = "kafka", path: str | None = None, **options):
+    """Publish accepted messages keyed by symbol.
+
+    ``fmt="kafka"`` needs ``servers`` and ``topic`` options and returns a
+    stream writer for a streaming input; ``fmt="json"`` writes a batch of
+    (seq, key, value) JSON lines to ``path``."""
+    messages = keyed_messages(accepted)
+    if fmt == "kafka":
+        return kafka_sink(messages, options["servers"], options["topic"])
+    if fmt == "json":
+        if path is None:
+            raise ValueError("a json topic sink needs a path")
+        file_sink(messages, path, options.get("mode", "overwrite"))
+        return None
+    raise ValueError(f"unsupported topic format {fmt!r}")
