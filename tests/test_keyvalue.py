@@ -57,3 +57,13 @@ def test_order_independent(spark, data_dir):
     a = KV.compact_writes(KV.parse_writes(df)).collect()
     b = KV.compact_writes(KV.parse_writes(df.repartition(7).orderBy("received_at", ascending=False))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_non_string_keys_keep_their_json_text(spark):
+    from pyspark.sql import functions as F
+    bodies = ['{"key": 42.0, "value": 1}', '{"key": null, "value": 2}', '{"key": true, "value": 3.10}',
+              '{"key": [1, 2], "value": {"a": 1.50}}']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "seq bigint, body string")
+    df = df.withColumn("received_at", F.current_timestamp())
+    table = {r.key: r.value for r in KV.compact_writes(KV.parse_writes(df)).collect()}
+    assert table == {"42.0": "1", "null": "2", "true": "3.10", "[1,2]": '{"a":1.5}'}
