@@ -195,3 +195,26 @@ def test_ledger_is_date_partitioned(spark):
     dates = sorted(d for d in os.listdir(f"{root}/ledger") if d.startswith("signal_date="))
     assert dates == ["signal_date=2024-01-01", "signal_date=2024-01-02"]
     assert spark.read.parquet(f"{root}/ledger").where(F.col("signal_date") == "2024-01-02").count() == 1
+
+
+def test_stream_window_signals_match_batch_on_closed_windows(spark):
+    from marketlens.operators import signals as S
+    from test_indicators import VECTORS
+    payloads = [tick(sym, t, c) for sym, ticks in VECTORS.items() for t, c in ticks]
+    payloads.append({"data_type": "news_sentiment", "timestamp": T0 + 30, "stock_symbol": "AMZN",
+                     "sentiment_score": 0.9, "sentiment_magnitude": 0.5})
+    payloads.sort(key=lambda p: p["timestamp"])
+    payloads += [tick(sym, 86400, 1.0) for sym in VECTORS]
+    listings = make_listings(spark)
+    feed = make_feed(spark, payloads)
+    root = _folder()
+    _land(feed, f"{root}/landing", 0)
+    SIO.run_available(ST.stream_window_signals(_stream(spark, f"{root}/landing", feed.schema), listings,
+                                               f"{root}/signals"), f"{root}/ckpt")
+    got = {(r.stock, int(r.window_start.timestamp() - T0)): (r.action, r.reason)
+           for r in spark.read.parquet(f"{root}/signals").collect()}
+    batch = {(r.stock, int(r.window_start.timestamp() - T0)): (r.action, r.reason)
+             for r in S.window_signals(I.indicator_windows(I.feed_records(feed, listings))).collect()}
+    closed = {k: v for k, v in batch.items() if k[1] < 86400}
+    assert {k: got[k] for k in closed} == closed
+    assert closed[("AMZN", 0)] == ("BUY", "Positive Sentiment")
