@@ -35,6 +35,7 @@ from marketlens.functions import json as J
 from marketlens.functions.time import bucket_end, bucket_start, duration_micros
 from marketlens.operators.decode import event_ts, kind
 from marketlens.operators.validation import OBJ, with_acceptance
+from marketlens.session import checkpointed
 
 KEY = ["stock_symbol", "window_start"]
 SEG = ["stock_symbol", "segment_start"]
@@ -337,7 +338,9 @@ def tick_changes(records: DataFrame, duration: str = C.WINDOW, period: int = C.E
     close; it comes from the segment table, joined on the segment key the
     ticks are already partitioned by."""
     a = alpha_for(period)
-    rows = segment_rows(ticks_only(records), duration, segment)
+    # The ticks feed both the per-tick rows and the carry table: materialise
+    # them once (partitioning kept) instead of parsing and shuffling twice.
+    rows = checkpointed(segment_rows(ticks_only(records), duration, segment))
     summary = segment_summary(rows, period, with_context=False)
     sw = Window.partitionBy("stock_symbol").orderBy("segment_start")
     carry = (summary.where(F.col("n_ticks") > 0)
@@ -392,7 +395,7 @@ def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str
     a = alpha_for(period)
     r = 1.0 - a
     m = _block_size(a)
-    rows = segment_rows(ticks_only(records), duration, segment)
+    rows = checkpointed(segment_rows(ticks_only(records), duration, segment))
     segs = segment_table(segment_summary(rows, period, with_context=False), period, recursive=True)
     t = rows.select("seq", *SEG, "ts", "close", "close_rank").join(segs.select(*SEG, "ema_in"), SEG, "left")
     q = F.col("close_rank")

@@ -43,6 +43,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The checkpoint keeps the plan's partitioning and ordering, so later
+    joins and aggregates on the same keys read it without a new shuffle, and
+    a lost executor re-reads it instead of recomputing its inputs."""
+    spark = df.sparkSession
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
