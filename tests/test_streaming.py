@@ -26,6 +26,7 @@ def _stream(spark, landing, schema):
     return SIO.file_stream(spark, f"{landing}/slice_*", schema, max_files_per_trigger=1)
 
 
+# Made-up feed messages, including a malformed one and a late tick.
 FEED = [tick("AAPL", 0, 100.0), tick("AAPL", 60, 103.0), tick("MSFT", 10, 50.0), tick("AAPL", 120, 101.0),
         tick("AAPL", 301, 98.0), "{x", tick("MSFT", 320, 52.0), tick("AAPL", 30, 110.0)]
 
@@ -67,6 +68,7 @@ def test_dedup_and_ingest_streams(spark):
 
 
 def _signals(spark, rows):
+    """Signal rows for the tests (made up, not real trading signals)."""
     return spark.createDataFrame(rows, "seq bigint, received_at timestamp, stock string, action string, "
                                        "reason string, timestamp double")
 
