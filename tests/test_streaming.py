@@ -220,3 +220,21 @@ def test_stream_window_signals_match_batch_on_closed_windows(spark):
     closed = {k: v for k, v in batch.items() if k[1] < 86400}
     assert {k: got[k] for k in closed} == closed
     assert closed[("AMZN", 0)] == ("BUY", "Positive Sentiment")
+
+
+def test_tumbling_with_watermark_drops_ticks_for_closed_windows(spark):
+    root = _folder()
+    listings = make_listings(spark)
+    # Made-up ticks: the third batch holds a tick for a window that the
+    # watermark closed (and whose state was dropped) in the batch before.
+    feed = make_feed(spark, [tick("AAPL", 0, 100.0), tick("AAPL", 1000, 50.0), tick("AAPL", 1001, 60.0),
+                             tick("AAPL", 10, 200.0)])
+    landing = f"{root}/landing"
+    _land(feed.where("seq <= 2"), landing, 0)
+    _land(feed.where("seq = 3"), landing, 1)
+    _land(feed.where("seq = 4"), landing, 2)
+    writer = SJ.stream_tumbling(_stream(spark, landing, feed.schema), listings, f"{root}/sink", watermark="2 minutes")
+    SIO.run_available(writer, f"{root}/ckpt")
+    got = {int(r.window_start.timestamp() - T0): r.moving_average
+           for r in SIO.read_upserts(spark, f"{root}/sink", ["window_start", "stock_symbol"], ["moving_average"]).collect()}
+    assert got == {0: 100.0, 900: 55.0}
