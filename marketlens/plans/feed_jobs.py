@@ -42,35 +42,42 @@ def validate_economic_optional_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def require_timestamp_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per message: true when it is an object without a top-level timestamp key."""
     return V.distinct_seq(V.require_timestamp(_parsed(spark, base)).select("seq", "missing_timestamp"))
 
 
 def symbol_allowlist_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object message: true when its stock_symbol is a string equal to a listed symbol."""
     feed, listings = _inputs(spark, base)
     parsed = V.parse_payload(feed).where(F.col(V.OBJ).isNotNull())
     return V.distinct_seq(V.symbol_allowlist(parsed, listings).select("seq", "symbol_ok"))
 
 
 def known_data_type_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object message: true for a tick or one of the four known record kinds."""
     p = _parsed(spark, base).where(F.col(V.OBJ).isNotNull())
     return V.distinct_seq(V.known_data_type(p).select("seq", "data_type_ok"))
 
 
 def required_by_type_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per typed record: the first required key it lacks for its kind."""
     return V.distinct_seq(V.required_by_type(_parsed(spark, base)).select("seq", "data_type", "missing_field"))
 
 
 def required_tick_fields_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per tick: the first missing price or volume key."""
     return V.distinct_seq(V.required_tick_fields(_parsed(spark, base)).select("seq", "missing_field"))
 
 
 # -- decoding --------------------------------------------------------------
 
 def decode_events_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object message: the seventeen members typed (NULL when absent or mistyped)."""
     return V.distinct_seq(D.decode_events(_parsed(spark, base)))
 
 
 def event_time_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per message with a numeric timestamp: the epoch seconds and the UTC instant."""
     obj = F.col(V.OBJ)
     p = _parsed(spark, base).where(obj.isNotNull())
     out = p.select("seq", J.as_double(J.member(obj, "timestamp")).alias("timestamp"), D.event_ts(obj).alias("ts"))
@@ -78,6 +85,7 @@ def event_time_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_events_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object message: its record kind (data_type, or tick without one)."""
     return V.distinct_seq(D.classify_events(_parsed(spark, base)).select("seq", "kind"))
 
 
@@ -94,47 +102,58 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_change_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per accepted tick: close minus the symbol's previous close, across windows."""
     return I.price_change(_ticks(spark, base))
 
 
 def gain_loss_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per accepted tick: the change split into gain and loss (0 when unknown)."""
     return I.gain_loss(_ticks(spark, base))
 
 
 def ema_lag_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per accepted tick: the close blended with the previous close (period 14)."""
     return I.ema_lag(_ticks(spark, base))
 
 
 def ema_recursive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per accepted tick: the standard recursive EMA of the symbol's closes."""
     return I.ema_recursive(_ticks(spark, base))
 
 
 def moving_average_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and 5-minute window: mean of the non-NULL closes."""
     return I.moving_average(_ticks(spark, base))
 
 
 def avg_gain_loss_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and 5-minute window: mean gain and mean loss of all ticks."""
     return I.avg_gain_loss(_ticks(spark, base))
 
 
 def rsi_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and 5-minute window: relative strength and RSI (100 without loss)."""
     return I.rsi(_ticks(spark, base))
 
 
 def window_bar_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and 5-minute window: the OHLCV bar with the last tick's time, seq and EMA."""
     return I.window_bar(_ticks(spark, base))
 
 
 def join_indicators_job(spark: SparkSession, base: str) -> DataFrame:
+    """Moving averages left-joined with RSI on window and symbol."""
     ticks = _ticks(spark, base)
     return I.join_indicators(I.moving_average(ticks), I.rsi(ticks))
 
 
 def compute_indicators_job(spark: SparkSession, base: str) -> DataFrame:
+    """The indicator table: MA, RSI, lag-based EMA and tick count per symbol window."""
     return I.compute_indicators(_ticks(spark, base))
 
 
 def enrich_context_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol window: the latest same-window sentiment, market, order-book and economic records."""
     windows = I.indicator_windows(_records(spark, base))
     return I.enrich_context(windows).select(
         "window_start", "stock_symbol", "sentiment_score", "sentiment_magnitude", "market_cap", "pe_ratio",
@@ -142,36 +161,43 @@ def enrich_context_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_signals_job(spark: SparkSession, base: str) -> DataFrame:
+    """One BUY, SELL or HOLD signal per symbol window (lag-based EMA)."""
     windows = I.indicator_windows(_records(spark, base))
     return S.window_signals(windows).drop("ema")
 
 
 def window_signals_recursive_ema_job(spark: SparkSession, base: str) -> DataFrame:
+    """One signal per symbol window using the recursive EMA."""
     windows = I.indicator_windows(_records(spark, base), recursive=True)
     return S.window_signals(windows, ema_col="ema_recursive")
 
 
 def signal_reason_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Window signals counted by action and reason, with distinct stocks."""
     return S.reason_counts(window_signals_job(spark, base))
 
 
 def latest_market_data_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol: market cap and P/E of the latest market-data record by event time."""
     feed, listings = _inputs(spark, base)
     records = I.feed_records(feed, listings, kinds=[C.MARKET_DATA], with_context=True)
     return FS.latest_by_event_time(records, "stock_symbol", ["market_cap", "pe_ratio"])
 
 
 def daily_bars_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and UTC day: the OHLCV bar of accepted ticks."""
     return FS.daily_bars(_ticks(spark, base)).select(
         "day", "stock_symbol", "opening_price", "high", "low", "closing_price", "volume", "n_ticks")
 
 
 def rejection_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected messages per UTC arrival day and error message."""
     feed, listings = _inputs(spark, base)
     return FS.rejection_counts(V.validate(feed, listings).select("seq", "arrived_at", "error"))
 
 
 def late_tick_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC event day: ticks, ticks arriving after their window closed plus 2 minutes, and the largest delay."""
     feed, listings = _inputs(spark, base)
     v = V.validate(feed, listings)
     obj = F.col(V.OBJ)

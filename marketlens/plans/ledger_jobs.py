@@ -26,36 +26,44 @@ def _accepted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def signal_contract_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per incoming signal: the first of stock, action, reason, timestamp that is missing."""
     session.prepare(spark)
     return L.signal_contract(tables.signal_log(spark, base))
 
 
 def signal_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per stock: lifetime BUY and SELL counts of accepted signals."""
     return L.signal_counts(_accepted(spark, base))
 
 
 def signal_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per stock: every accepted signal in arrival order."""
     return L.signal_history(_accepted(spark, base))
 
 
 def latest_signal_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per stock: the last accepted signal to arrive."""
     return L.latest_signal(_accepted(spark, base))
 
 
 def latest_signal_by_time_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per stock: the accepted signal with the greatest timestamp."""
     return L.latest_signal_by_time(_accepted(spark, base))
 
 
 def signal_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
+    """One row: the latest signal of every stock as a map."""
     return L.signal_snapshot(_accepted(spark, base))
 
 
 def lookback_filter_job(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted signals from one hour before the report time on, future ones included."""
     return L.lookback_filter(_accepted(spark, base), LEDGER_AS_OF, LEDGER_HOURS).select(
         "seq", "stock", "action", "reason", "timestamp")
 
 
 def daily_signal_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per stock and UTC signal day: totals, BUY and SELL counts and the last reason."""
     return L.daily_signal_stats(_accepted(spark, base)).select(
         "stock", "day", "total_signals", "buy_signals", "sell_signals", "latest_reason")
 
@@ -76,6 +84,7 @@ def record_signal_ledger_job(spark: SparkSession, base: str) -> DataFrame:
 # -- key/value store -------------------------------------------------------
 
 def key_value_contract_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per write request: the rejection message, or NULL when it has key and value."""
     session.prepare(spark)
     return KV.key_value_contract(tables.cache_writes(spark, base))
 
@@ -98,25 +107,30 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def process_indicator_requests_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per indicator request: the first failing field, or the trading signal."""
     return RQ.request_signals(_requests(spark, base))
 
 
 def rsi_rule_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object request: the overbought / oversold rule alone."""
     p = _requests(spark, base)
     return RQ.single_rule(p, R.rsi_rule(F.col("rsi")), extra=("rsi",))
 
 
 def ema_band_rule_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object request: the EMA band rule alone."""
     p = _requests(spark, base)
     return RQ.single_rule(p, R.ema_band_rule(F.col("closing_price"), F.col("ema")))
 
 
 def sentiment_rule_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object request: the news-sentiment rule alone."""
     p = _requests(spark, base)
     return RQ.single_rule(p, R.sentiment_rule(F.col("sentiment_score")))
 
 
 def trading_signal_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per object request: the combined rules, HOLD by default."""
     return RQ.combined_signal(_requests(spark, base))
 
 
