@@ -27,3 +27,24 @@ def reason_counts(signals: DataFrame) -> DataFrame:
     """Signals per (action, reason) with the number of distinct stocks."""
     return signals.groupBy("action", "reason").agg(
         F.count(F.lit(1)).alias("n_signals"), F.countDistinct("stock").alias("n_stocks"))
+
+
+def record_window_signals(signals: DataFrame, ledger_path: str, snapshot_path: str) -> None:
+    """Append window signals to the signal ledger and publish the snapshot.
+
+    The ledger is partitioned by signal date and each file holds its rows in
+    timestamp order (range partitioning on (date, timestamp) keeps files
+    balanced when one day dominates).  Every signal, HOLD included, reaches
+    the ledger; subscribers get the latest signal per stock as one JSON
+    object keyed by stock."""
+    from marketlens.operators.ledger import signal_day
+    dated = signals.withColumn("signal_date", signal_day(F.col("timestamp")))
+    (dated.repartitionByRange("signal_date", "timestamp")
+     .sortWithinPartitions("signal_date", "timestamp", "stock")
+     .write.mode("append").partitionBy("signal_date").parquet(ledger_path))
+    # The snapshot reads the ledger just written rather than recomputing the signals.
+    written = signals.sparkSession.read.parquet(ledger_path)
+    latest = written.groupBy("stock").agg(
+        F.max_by(F.struct("action", "reason", "timestamp"), F.struct("timestamp", "window_start")).alias("s"))
+    snapshot = latest.agg(F.map_from_entries(F.collect_list(F.struct("stock", "s"))).alias("snapshot"))
+    snapshot.select(F.to_json("snapshot").alias("snapshot")).write.mode("overwrite").json(snapshot_path)

@@ -160,12 +160,21 @@ def enrich_context_job(spark: SparkSession, base: str) -> DataFrame:
         "order_type", "price", "quantity", "indicator_name", "value")
 
 
-def window_signals_job(spark: SparkSession, base: str) -> DataFrame:
-    """One BUY, SELL or HOLD signal per symbol window (lag-based EMA)."""
+def _window_signals(spark: SparkSession, base: str) -> DataFrame:
     windows = I.indicator_windows(_records(spark, base))
     return S.window_signals(windows).drop("ema")
 
 
+def window_signals_job(spark: SparkSession, base: str) -> DataFrame:
+    """One BUY, SELL or HOLD signal per symbol window (lag-based EMA),
+    appended to the signal ledger and published as the live snapshot; returns
+    the ledger as written."""
+    root = session.run_dir(spark, "window-signals")
+    S.record_window_signals(_window_signals(spark, base), f"{root}/ledger", f"{root}/snapshot")
+    return spark.read.parquet(f"{root}/ledger").select(
+        "stock", "window_start", "window_end", "action", "reason", "timestamp")
+
+
 def window_signals_recursive_ema_job(spark: SparkSession, base: str) -> DataFrame:
     """One signal per symbol window using the recursive EMA."""
     windows = I.indicator_windows(_records(spark, base), recursive=True)
@@ -174,7 +183,7 @@ def window_signals_recursive_ema_job(spark: SparkSession, base: str) -> DataFram
 
 def signal_reason_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Window signals counted by action and reason, with distinct stocks."""
-    return S.reason_counts(window_signals_job(spark, base))
+    return S.reason_counts(_window_signals(spark, base))
 
 
 def latest_market_data_job(spark: SparkSession, base: str) -> DataFrame:

@@ -140,7 +140,10 @@ def test_properties_on_feed(spark, data_dir):
 
 
 def test_plan_has_one_feed_shuffle_and_no_python(spark, data_dir):
-    df = feed_jobs.window_signals_job(spark, f"{data_dir}/sf0.001")
+    from marketlens.sources import tables
+    base = f"{data_dir}/sf0.001"
+    records = I.feed_records(tables.market_feed(spark, base), tables.listings(spark, base))
+    df = S.window_signals(I.indicator_windows(records))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
@@ -199,3 +202,12 @@ def test_recursive_ema_beyond_the_fold_horizon(spark):
         if c is not None:
             e = c if e is None else e + (c - e) * (2 / 15)
         assert same(per_tick[i + 1], e, 1e-12)
+
+
+def test_window_signals_job_records_the_ledger(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    recorded = feed_jobs.window_signals_job(spark, base)
+    computed = S.window_signals(I.indicator_windows(I.feed_records(
+        spark.read.parquet(f"{base}/market_feed.parquet"), spark.read.parquet(f"{base}/listings.parquet")))).drop("ema")
+    assert recorded.count() == computed.count()
+    assert recorded.exceptAll(computed).count() == 0
