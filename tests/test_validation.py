@@ -102,3 +102,15 @@ def test_allowlist_join_without_broadcast_gives_same_flags(spark):
     assert flags == [True, False, False, False]
     small = V.with_listing(parsed, make_listings(spark), V.symbol_text(F.col(V.OBJ)), "ok")
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validate_events_splits_into_accepted_and_rejected(spark):
+    feed = make_feed(spark, [AAPL, "{x", dict(AAPL, data_type="trade"),
+                             {"data_type": "order_book", "timestamp": 1.0, "stock_symbol": "AAPL", "order_type": "buy"}])
+    accepted, rejected = V.validate_events(feed, make_listings(spark))
+    assert [r.seq for r in accepted.collect()] == [1]
+    assert {r.seq: r.error for r in rejected.collect()} == {
+        2: "Invalid data: not a JSON object", 3: "Invalid data: unknown data_type",
+        4: "Invalid data: missing price for order_book"}
+    typed = {r.seq: (r.data_type, r.missing_field) for r in V.required_by_type(V.parse_payload(feed)).collect()}
+    assert typed == {4: ("order_book", "price")}
