@@ -51,3 +51,32 @@ def test_repartitioning_changes_nothing(spark, rows, parts):
         assert key(x) == key(y) and x.n_ticks == y.n_ticks
         assert all(same(getattr(x, f), getattr(y, f)) for f in ("moving_average", "rsi", "ema"))
         assert not math.isnan(x.rsi)
+
+
+KEYS = ["timestamp", "stock_symbol", "data_type", "opening_price", "closing_price", "high", "low", "volume",
+        "order_type", "price", "quantity", "sentiment_score", "sentiment_magnitude", "market_cap", "pe_ratio",
+        "indicator_name", "value", "source"]
+VALUES = st.one_of(st.none(), st.booleans(), st.integers(-5, 5), st.floats(allow_nan=True, allow_infinity=False),
+                   st.sampled_from(["AAPL", "aapl", " MSFT", "tick", "order_book", "news_sentiment", "market_data",
+                                    "economic_indicator", "Order_Book", "12.5", ""]))
+MESSAGES = st.one_of(
+    st.dictionaries(st.sampled_from(KEYS), VALUES, max_size=9),
+    st.sampled_from(["{x", "[1]", "null", "", "  ", '{"a":1}{"b":2}', "not json"]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(MESSAGES, min_size=1, max_size=30))
+def test_validation_matches_plain_python_on_generated_messages(spark, messages):
+    import json
+
+    from brute import error
+    from marketlens.operators import validation as V
+    # Made-up messages: random key sets and values, malformed texts included.
+    texts = [m if isinstance(m, str) else json.dumps(m) for m in messages]
+    feed = make_feed(spark, texts)
+    accepted, rejected = V.validate_events(feed, make_listings(spark))
+    got = {r.seq: r.error for r in accepted.unionByName(rejected).collect()}
+    assert len(got) == len(texts)
+    listed = {"AAPL", "GOOGL", "AMZN", "MSFT", "TSLA"}
+    assert got == {i + 1: error(t, listed) for i, t in enumerate(texts)}
