@@ -80,3 +80,36 @@ def test_validation_matches_plain_python_on_generated_messages(spark, messages):
     assert len(got) == len(texts)
     listed = {"AAPL", "GOOGL", "AMZN", "MSFT", "TSLA"}
     assert got == {i + 1: error(t, listed) for i, t in enumerate(texts)}
+
+
+SIGNALS = st.lists(st.tuples(
+    st.one_of(st.none(), st.sampled_from(["AAPL", "aapl", "MSFT ", "TSLA"])),
+    st.one_of(st.none(), st.sampled_from(["BUY", "SELL", "HOLD", "buy", "", "STRONG_BUY"])),
+    st.one_of(st.none(), st.sampled_from(["r1", "r2", ""])),
+    st.one_of(st.none(), st.floats(T0 - 7200, T0 + 7200, allow_nan=False))), min_size=1, max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(SIGNALS)
+def test_lookback_stats_on_generated_signals(spark, rows):
+    from datetime import datetime, timezone
+
+    from marketlens.operators import ledger as L
+    # Made-up signals, some incomplete, some with odd actions.
+    df = spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)],
+                               "seq bigint, stock string, action string, reason string, timestamp double")
+    as_of = datetime.fromtimestamp(T0, tz=timezone.utc)
+    got = {r.stock: (r.total_signals, r.buy_signals, r.sell_signals, r.latest_reason)
+           for r in L.signal_stats(L.accepted_signals(df), as_of, 1.0).collect()}
+    expected = {}
+    for i, (stock, action, reason, ts) in enumerate(rows):
+        if None in (stock, action, reason, ts):
+            continue
+        e = expected.setdefault(stock, [0, 0, 0, None])
+        if ts >= T0 - 3600:
+            e[0] += 1
+            e[1] += action == "BUY"
+            e[2] += action == "SELL"
+            e[3] = reason
+    assert got == {k: tuple(v) for k, v in expected.items()}
+    assert all(b + s <= t for t, b, s, _ in got.values())
