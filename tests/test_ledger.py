@@ -118,3 +118,11 @@ def test_ledger_stats_prunes_old_dates(spark, signals, tmp_path):
     assert got == {"AAPL": (3, 1, 1, "Positive Sentiment"), "MSFT": (1, 1, 0, "ms stamp")}
     plan = L.ledger_stats(ledger, AS_OF, 1.0)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "signal_date" in plan
+
+
+def test_scans_read_only_needed_columns(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    plan = ledger_jobs.signal_counts_job(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<stock:string,action:string,reason:string,timestamp:double>" in plan
+    plan = ledger_jobs.lookback_filter_job(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "received_at" not in plan and "PushedFilters" in plan and "GreaterThanOrEqual(timestamp" in plan
