@@ -114,3 +114,9 @@ def test_validate_events_splits_into_accepted_and_rejected(spark):
         4: "Invalid data: missing price for order_book"}
     typed = {r.seq: (r.data_type, r.missing_field) for r in V.required_by_type(V.parse_payload(feed)).collect()}
     assert typed == {4: ("order_book", "price")}
+
+
+def test_feed_scan_reads_only_seq_and_payload(spark, data_dir):
+    plan = feed_jobs.validate_events_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<seq:bigint,payload:string>" in plan
+    assert plan.count("from_json") == 1
