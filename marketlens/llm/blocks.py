@@ -8,6 +8,7 @@ answers need no keys of their own."""
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable
 from functools import reduce
@@ -16,14 +17,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import run_dir
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the files of shuffles that nothing refers to any more.
+
+    It does so when the driver's JVM collects garbage, which may be long after."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back: lost executors cost no recomputation."""
+    free_shuffles(df.sparkSession)
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
