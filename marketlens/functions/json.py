@@ -1,7 +1,8 @@
 """JSON member access with exact typing, evaluated inside the JVM.
 
-A message is parsed once into ``map<string, variant>``.  Wrapping the text in
-``[`` ... ``]`` and requiring an array of exactly one object rejects trailing
+A message is parsed once into ``map<string, variant>``.  The text is read as the
+first member of an array that ends with a mark of its own.  Requiring exactly
+these two, the mark included, rejects text that closes the array itself, trailing
 text ("two objects", ``{"a":1} x``), truncation, non-objects, empty text and
 single-quoted pseudo-JSON, while keeping NaN and Infinity as numbers.  The
 variant of each member keeps its JSON type, so a string ``"12.5"`` can be told
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ONE_OBJECT_SCHEMA = "array<map<string,variant>>"
+_END_MARK = "$end of message$"
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 # JSON types as reported by schema_of_variant.
@@ -24,12 +26,13 @@ _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 def parse_wrapped(text: Column | str) -> Column:
     """The text parsed as the element list of a JSON array (see ``one_object``)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ONE_OBJECT_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')), _ONE_OBJECT_SCHEMA, _PARSE_OPTIONS)
 
 
 def one_object(wrapped: Column) -> Column:
     """The single object of a ``parse_wrapped`` result, else NULL."""
-    return F.when(F.size(wrapped) == 1, F.try_element_at(wrapped, F.lit(1)))
+    closed = (F.size(wrapped) == 2) & has(F.try_element_at(wrapped, F.lit(2)), _END_MARK)
+    return F.when(closed, F.try_element_at(wrapped, F.lit(1)))
 
 
 def with_object(df: DataFrame, text: Column | str, out: str) -> DataFrame:
@@ -102,11 +105,13 @@ def as_lax_double(value: Column, type_name: Column | None = None) -> Column:
     """A JSON number, or a JSON string holding a number, as a double; else NULL.
 
     Booleans, objects and arrays give NULL.  Strings follow Spark's string to
-    double cast (surrounding white space allowed, ``"n/a"`` gives NULL)."""
+    double cast (surrounding white space allowed, ``"n/a"`` gives NULL), without
+    its type suffixes: ``"80d"`` is no number."""
     t = json_type(value) if type_name is None else type_name
+    text = F.variant_get(value, "$", "string")
     return (
         F.when(is_number_type(t), F.variant_get(value, "$", "double"))
-        .when(t == "STRING", F.variant_get(value, "$", "string").try_cast("double"))
+        .when((t == "STRING") & ~text.rlike(r"[0-9.]\s*[dDfF]\s*$"), text.try_cast("double"))
     )
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import accepted_records, micros, same, tick_series, windows
-from conftest import T0, make_feed, make_listings, tick
+from builders import T0, make_feed, make_listings, tick
 from marketlens import config as C
 from marketlens.operators import indicators as I
 from marketlens.operators import signals as S

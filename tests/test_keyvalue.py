@@ -66,4 +66,11 @@ def test_non_string_keys_keep_their_json_text(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "seq bigint, body string")
     df = df.withColumn("received_at", F.current_timestamp())
     table = {r.key: r.value for r in KV.compact_writes(KV.parse_writes(df)).collect()}
-    assert table == {"42.0": "1", "null": "2", "true": "3.10", "[1,2]": '{"a":1.5}'}
+    assert table == {"42.0": "1", "null": "2", "true": "3.10", "[1,2]": '{"a":1.50}'}
+
+
+def test_numbers_stay_as_written_at_any_depth(spark):
+    bodies = ['{"meta":{"value":9.90},"key":"b","value":1.50}', '{"key":"c","value":{"x":[1.50,-2.50e3],"s":"7.0"}}', '{"key":1.0,"value":"3.10"}']
+    writes = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "seq long, body string")
+    got = [(r.key, r.value) for r in KV.parse_writes(writes).orderBy("seq").collect()]
+    assert got == [("b", "1.50"), ("c", '{"x":[1.50,-2.50e3],"s":"7.0"}'), ("1.0", "3.10")]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import same
-from conftest import T0
+from builders import T0
 from marketlens.operators import ledger as L
 from marketlens.plans import ledger_jobs
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brute import same, tick_series, windows
-from conftest import T0, make_feed, make_listings, tick
+from builders import T0, make_feed, make_listings, tick
 from marketlens.operators import indicators as I
 
 TICKS = st.lists(

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import T0, make_feed, make_listings, tick
+from builders import T0, make_feed, make_listings, tick
 from marketlens.operators import indicators as I
 from marketlens.operators import ledger as L
 from marketlens.sources.intake import json_intake

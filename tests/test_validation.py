@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from brute import error
-from conftest import make_feed, make_listings, tick
+from builders import make_feed, make_listings, tick
 from marketlens.plans import feed_jobs
 from marketlens.operators import validation as V
 
