@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import gc
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from marketlens.llm.text import as_bytes, slices
 from marketlens.session import run_dir
 
 
@@ -27,8 +30,9 @@ def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the files of shuffles that nothing refers to any more.
 
     It does so when the driver's JVM collects garbage, which may be long after."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first round frees may hold on to more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -39,25 +43,47 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_blocks(df: DataFrame, text: str = "text", block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
-    """``df`` with a ``block`` column, kept on the executors' disks, and the number of blocks."""
-    total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+def packed(values: list[bytes | None]) -> pa.Array:
+    """Compressed values; shuffles and caches are mostly texts and small numbers."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([None if x is None else pack(x) for x in values], pa.binary())
+
+
+def unpacked(column: pa.ChunkedArray) -> list[bytes | None]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [None if x is None else unpack(x) for x in column.to_pylist()]
+
+
+def in_blocks(df: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
+    """``df`` with a ``block`` column and packed ``text``, kept on the executors' disks, and the number of blocks."""
+    total = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = min(65_000, max(1, math.ceil(total / block_bytes)))
-    block = F.pmod(F.xxhash64(*df.columns), F.lit(n)).alias("block")
-    return df.select("*", block).repartition(n, "block").persist(StorageLevel.DISK_ONLY), n
+    rows = df.withColumn("block", F.pmod(F.xxhash64(*df.columns), F.lit(n)))
+    schema = StructType([StructField("text", BinaryType()) if x.name == "text" else x for x in rows.schema])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", packed(as_bytes(batch.column("text"))))
+
+    return rows.mapInArrow(pack, schema).repartition(n, "block").persist(StorageLevel.DISK_ONLY), n
+
+
+def opened(table: pa.Table) -> pa.Table:
+    """A block's documents with their texts as strings."""
+    return table.set_column(table.schema.get_field_index("text"), "text", pa.array(unpacked(table["text"]), pa.binary()).cast(pa.string()))
 
 
 def in_each(blocks: DataFrame, answers: list[DataFrame], use: Callable[..., pa.Table], schema: str) -> DataFrame:
     """``use(documents of a block, answers to its first question, to its second, ...)`` for every block."""
     if not answers:
-        return blocks.groupBy("block").applyInArrow(lambda table: use(table), schema)
+        return blocks.groupBy("block").applyInArrow(lambda table: use(opened(table)), schema)
     told = reduce(DataFrame.union, (x.select("block", "part", "answer", F.lit(i).alias("step")) for i, x in enumerate(answers)))
     steps = range(len(answers))
 
     def used(table: pa.Table, told: pa.Table) -> pa.Table:
         told = told.sort_by("part")
-        parts = [told.filter(pc.equal(told["step"], i))["answer"].to_pylist() for i in steps]
-        return use(table, *(np.frombuffer(b"".join(x), np.int64) for x in parts))
+        parts = [unpacked(told.filter(pc.equal(told["step"], i))["answer"]) for i in steps]
+        return use(opened(table), *(np.frombuffer(b"".join(x), np.int64) for x in parts))
 
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(used, schema)
 
@@ -85,20 +111,20 @@ def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray,
             "part": pa.array(part[starts].astype(np.int64)),
             "block": pa.array([table["block"][0].as_py()] * len(spans), pa.int64()),
             "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-            "vals": pa.array([vals[a:b].astype(np.int64).tobytes() for a, b in spans], pa.binary())})
+            "vals": packed([vals[a:b].astype(np.int64).tobytes() for a, b in spans])})
 
     def answered(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x, np.uint32 if narrow else np.uint64) for x in table["keys"].to_pylist()]
         ends = np.cumsum([len(x) for x in keys])
         order = np.argsort(keys := np.concatenate(keys), kind="stable")
-        vals = np.frombuffer(b"".join(table["vals"].to_pylist()), np.int64)[order]
+        vals = np.frombuffer(b"".join(unpacked(table["vals"])), np.int64)[order]
         first = np.diff(keys[order], prepend=keys[order[:1]] + keys.dtype.type(1)) != 0
         stat = (np.add if how == "sum" else np.minimum).reduceat(vals, np.flatnonzero(first))
         answer = np.empty(len(keys), np.int64)
         answer[order] = stat[np.cumsum(first) - 1]
         return pa.table({
             "part": table["part"], "block": table["block"],
-            "answer": pa.array([x.tobytes() for x in np.split(answer, ends[:-1])], pa.binary()),
+            "answer": packed([x.tobytes() for x in np.split(answer, ends[:-1])]),
             "n_keys": pa.array([int((stat > 0).sum())] * len(ends), pa.int64()),
             "total": pa.array([int(stat.sum()) if how == "sum" else 0] * len(ends), pa.int64())})
 
