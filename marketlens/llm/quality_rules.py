@@ -57,8 +57,8 @@ SPACES_EACH, SYMBOLS_EACH = ([bytes([b]) for b in x] for x in (SPACES, SYMBOLS))
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without its case, digits and extra white space."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s0-9]+", " ")))
+    """Hash of a line without its case and extra white space."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"\s+", " ")))
 
 
 def word_count(text: Column) -> Column:
