@@ -136,7 +136,11 @@ def identify(docs: DataFrame, learn: str, sample: int = 3000, sample_bytes: int
     held_out = (~F.coalesce(F.expr(learn), F.lit(False))).alias("held_out")
     rows = docs.select("doc_id", "text", "lang", held_out)
     usable = rows.where(f"not held_out and lang is not null and octet_length(text) <= {sample_bytes}").select("text", "lang").distinct()
-    chosen = usable.orderBy(F.xxhash64("text"), "text", "lang").limit(sample).collect()
+    # Only hashes are sorted, so that no partition sends the driver more texts than are chosen.
+    order = F.xxhash64("text", "lang")
+    last = usable.select(order.alias("key")).orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+    chosen = usable.where(order <= F.lit(last)).collect() if last is not None else []
+    chosen.sort()
     fit = docs.sparkSession.sparkContext.broadcast(fitted([(x.text, x.lang) for x in chosen]))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
