@@ -29,7 +29,7 @@ CHUNKS = r""" ?\S+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
 #: Pieces beyond this many bytes are merged one by one with a heap.
 LONG_PIECE = 256
-REMEMBERED_CHUNKS = 100_000
+REMEMBERED_CHUNKS = 300_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -43,13 +43,13 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {(ranks[t[:i]], ranks[t[i:]]): rank for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.pairs = pairs
         self.bits = max(4, (4 * len(pairs)).bit_length())
         keys = np.array([a << 32 | b for a, b in pairs], np.uint64)
         values = np.array(list(pairs.values()), np.int32)
-        self.slots, self.values = np.full(1 << self.bits, np.iinfo(np.uint64).max), np.full(1 << self.bits, NO_RANK)
+        self.slots, self.values = np.full(1 << self.bits, np.iinfo(np.uint64).max), np.full(1 << self.bits, NO_RANK, np.int32)
         place, self.probes = self.place(keys), 0
         while len(keys):  # linear probing, all keys a step at a time
             free = self.slots[place] == np.iinfo(np.uint64).max
@@ -58,7 +58,7 @@ class Encoder:
             self.values[place[own]] = values[own]
             keys, values, place = keys[~own], values[~own], (place[~own] + 1) % len(self.slots)
             self.probes += 1
-        self.chunks: dict[str, np.ndarray] = {}
+        self.chunks: dict[str, bytes] = {}
         self.pieces, self.cut = regex.compile(PIECES), regex.compile(CHUNKS)
 
     def place(self, keys: np.ndarray) -> np.ndarray:
@@ -75,30 +75,37 @@ class Encoder:
         out[(left < 0) | (right < 0)] = NO_RANK
         return out
 
-    def merged(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def merged(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of pieces of similar length."""
-        width = max(map(len, pieces))
-        ids = np.full((len(pieces), width + 1), -1, np.int64)
-        for row, piece in enumerate(pieces):
-            ids[row, : len(piece)] = self.single[np.frombuffer(piece, np.uint8)]
-        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(pieces)
-        rows = np.arange(len(pieces))
-        while len(rows):
-            ranks = self.rank(ids[:, :-1], ids[:, 1:])
+        sizes = np.array([len(x) for x in pieces])
+        ids = np.full((len(pieces), sizes.max() + 1), -1, np.int32)
+        ids[np.arange(ids.shape[1]) < sizes[:, None]] = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        ranks = self.rank(ids[:, :-1], ids[:, 1:])
+        out, rows = np.full_like(ids, -1), np.arange(len(pieces))
+        while True:
             at = ranks.argmin(axis=1)
             low = ranks[np.arange(len(rows)), at]
             done = low == NO_RANK
-            for row, own in zip(rows[done].tolist(), ids[done]):
-                out[row] = own[own >= 0]
-            ids, rows, at, low = ids[~done], rows[~done], at[~done], low[~done]
-            ids[np.arange(len(rows)), at] = low
-            column = np.arange(ids.shape[1] - 1)
-            ids = np.take_along_axis(ids, column + (column > at[:, None]), axis=1)
-            if ids.shape[1] == 1:
-                ids = np.pad(ids, ((0, 0), (0, 1)), constant_values=-1)
-        return out
-
-    def merged_long(self, piece: bytes) -> np.ndarray:
+            if done.any():
+                out[rows[done], : ids.shape[1]] = ids[done]
+                ids, ranks, rows, at, low = ids[~done], ranks[~done], rows[~done], at[~done], low[~done]
+                if not len(rows):
+                    break
+            # Close up over the pair's right half, then rank the two pairs that the new token forms.
+            every = np.arange(len(rows))
+            ids[every, at] = low
+            left = np.ones(ids.shape, bool)
+            left[every, at + 1] = False
+            width = ids.shape[1] - 1
+            ids, ranks = ids[left].reshape(-1, width), ranks[left[:, :-1]].reshape(-1, width - 1)
+            ranks[every, at] = self.rank(low, ids[every, at + 1])
+            inner = np.flatnonzero(at)
+            ranks[inner, at[inner] - 1] = self.rank(ids[inner, at[inner] - 1], low[inner])
+        kept = out >= 0
+        data, ends = out[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def merged_long(self, piece: bytes) -> bytes:
         """Ids of one long piece: the same merges, found with a heap over a linked list."""
         ids = self.single[np.frombuffer(piece, np.uint8)].tolist()
         n = len(ids)
@@ -116,10 +123,10 @@ class Encoder:
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b >= 0 and (ids[a], ids[b]) in self.pairs:
                     heapq.heappush(heap, (self.pairs[ids[a], ids[b]], a, ids[a], ids[b]))
-        return np.array([x for x in ids if x >= 0], np.int64)
+        return np.array([x for x in ids if x >= 0], "<u4").tobytes()
 
-    def encode_pieces(self, pieces: list[bytes]) -> dict[bytes, np.ndarray]:
-        """Ids of distinct pieces, bucketed by length."""
+    def encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of distinct pieces, bucketed by length, as little-endian unsigned 32-bit numbers."""
         buckets: dict[int, list[bytes]] = {}
         for piece in pieces:
             buckets.setdefault((len(piece) - 1).bit_length(), []).append(piece)
@@ -139,10 +146,11 @@ class Encoder:
         if len(self.chunks) > REMEMBERED_CHUNKS:
             self.chunks = {}
         new = {chunk for chunks in cut for chunk in chunks}.difference(self.chunks)
-        pieces = {chunk: [x.encode() for x in self.pieces.findall(chunk)] for chunk in new}
+        pieces = {chunk: [chunk.encode()] if chunk.isascii() and chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())
+                  else [x.encode() for x in self.pieces.findall(chunk)] for chunk in new}
         ids = self.encode_pieces(list({x for own in pieces.values() for x in own}))
-        self.chunks.update((chunk, np.concatenate([ids[x] for x in own]).astype("<u4")) for chunk, own in pieces.items())
-        return [np.concatenate([self.chunks[x] for x in chunks]) if chunks else np.empty(0, "<u4") for chunks in cut]
+        self.chunks.update((chunk, b"".join([ids[x] for x in own])) for chunk, own in pieces.items())
+        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), "<u4") for chunks in cut]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
