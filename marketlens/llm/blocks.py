@@ -17,13 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marketlens.llm.text import as_bytes, slices
-from marketlens.session import run_dir
+from marketlens.session import checkpointed, run_dir
 
 
 def free_shuffles(spark: SparkSession) -> None:
@@ -43,6 +42,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def placed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder with its partitioning, which an adaptive plan would not pass on."""
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    adaptive = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return checkpointed(df)
+    finally:
+        conf.set(name, adaptive)
+
+
 def packed(values: list[bytes | None]) -> pa.Array:
     """Compressed values; shuffles and caches are mostly texts and small numbers."""
     pack = zstandard.ZstdCompressor(level=1).compress
@@ -55,7 +65,7 @@ def unpacked(column: pa.ChunkedArray) -> list[bytes | None]:
 
 
 def in_blocks(df: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
-    """``df`` with a ``block`` column and packed ``text``, kept on the executors' disks, and the number of blocks."""
+    """``df`` with a ``block`` column and packed ``text``, each in one partition, and the number of blocks."""
     total = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = min(65_000, max(1, math.ceil(total / block_bytes)))
     rows = df.withColumn("block", F.pmod(F.xxhash64(*df.columns), F.lit(n)))
@@ -65,7 +75,7 @@ def in_blocks(df: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int
         for batch in slices(batches, "text"):
             yield batch.set_column(batch.schema.get_field_index("text"), "text", packed(as_bytes(batch.column("text"))))
 
-    return rows.mapInArrow(pack, schema).repartition(n, "block").persist(StorageLevel.DISK_ONLY), n
+    return placed(rows.mapInArrow(pack, schema).repartition(n, "block")), n
 
 
 def opened(table: pa.Table) -> pa.Table:
@@ -93,8 +103,8 @@ def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray,
     """Answers to each block's question.
 
     ``question`` gets a block's documents and the answers in ``after``.  It gives
-    sorted distinct keys and a value for each; the answer is the sum or the
-    minimum (``how``) of the key's values over all blocks.  ``narrow`` sends 32
+    sorted distinct keys and a value for each; the answer is the sum, its sign or
+    the minimum (``how``) of the key's values over all blocks.  ``narrow`` sends 32
     bits a key besides those that choose its part, for statistics that bear a
     rare collision."""
     scale, low = np.uint64(parts), np.uint64((1 << 48) - 1)
@@ -119,7 +129,9 @@ def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray,
         order = np.argsort(keys := np.concatenate(keys), kind="stable")
         vals = np.frombuffer(b"".join(unpacked(table["vals"])), np.int64)[order]
         first = np.diff(keys[order], prepend=keys[order[:1]] + keys.dtype.type(1)) != 0
-        stat = (np.add if how == "sum" else np.minimum).reduceat(vals, np.flatnonzero(first))
+        stat = (np.minimum if how == "min" else np.add).reduceat(vals, np.flatnonzero(first))
+        if how == "sign":
+            stat = np.sign(stat)
         answer = np.empty(len(keys), np.int64)
         answer[order] = stat[np.cumsum(first) - 1]
         return pa.table({

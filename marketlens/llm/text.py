@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 
 
 class WordKeys(dict):
