@@ -222,10 +222,10 @@ def _with_recursive_ema(seg: DataFrame, alpha: float) -> DataFrame:
     segment's own contribution (the symbol's first segment with a close
     contributes its whole start).  Closes are grouped into blocks of ``m``
     closes; the sum keeps the current and the previous block (older ones weigh
-    below 1e-16), and each block is scaled to its own end so no power exceeds
+    below 1e-150), and each block is scaled to its own end so no power exceeds
     r**-m.  Everything is a running or range window sum: one linear pass."""
     r = 1.0 - alpha
-    m = max(1, int(math.ceil(math.log(1e-16) / math.log(r)))) if r > 0.0 else 1
+    m = _block_size(alpha)
     n = F.col("n_closes")
     k = F.sum(n).over(Window.partitionBy("stock_symbol").orderBy("segment_start")
                       .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -376,9 +376,10 @@ def ema_lag(records: DataFrame, period: int = C.EMA_PERIOD, duration: str = C.WI
 
 def _block_size(alpha: float) -> int:
     """Closes per block when summing EMA weights: a close more than one block
-    back weighs less than 1e-16."""
+    back weighs less than 1e-150, which no price can make up for, and powers
+    stay within the range of doubles."""
     r = 1.0 - alpha
-    return max(1, int(math.ceil(math.log(1e-16) / math.log(r)))) if r > 0.0 else 1
+    return max(1, int(math.ceil(math.log(1e-150) / math.log(r)))) if r > 0.0 else 1
 
 
 def ema_recursive(records: DataFrame, period: int = C.EMA_PERIOD, duration: str = C.WINDOW,

@@ -23,6 +23,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from marketlens import config as C
 from marketlens import session
@@ -31,6 +32,8 @@ from marketlens.operators import indicators as I
 from marketlens.sources import tables
 
 INDICATOR_COLUMNS = ["window_start", "window_end", "stock_symbol", "moving_average", "rsi", "ema", "n_ticks"]
+TABLE_SCHEMA = ("window_start timestamp, window_end timestamp, stock_symbol string, moving_average double, "
+                "rsi double, ema double, n_ticks bigint, window_day date")
 KEYS = ["stock_symbol", "window_start"]
 
 # Arrivals before this instant form the initial table.
@@ -48,8 +51,14 @@ def _write_ticks(ticks: DataFrame, store: str, part: str) -> None:
      .write.mode("overwrite").partitionBy("tick_day").parquet(f"{store}/part={part}"))
 
 
-def _read_ticks(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/ticks").drop("part")
+def _read_ticks(ticks: DataFrame, root: str) -> DataFrame:
+    """The tick store, which may still be empty, with the columns of ``ticks`` and tick_day."""
+    schema = StructType([*ticks.schema, StructField("tick_day", DateType()), StructField("part", StringType())])
+    return ticks.sparkSession.read.schema(schema).parquet(f"{root}/ticks").drop("part")
+
+
+def _read_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/indicators")
 
 
 def build(spark: SparkSession, feed: DataFrame, listings: DataFrame, root: str,
@@ -57,7 +66,7 @@ def build(spark: SparkSession, feed: DataFrame, listings: DataFrame, root: str,
     """Create the tick store and the indicator table from ``feed``."""
     ticks = I.feed_records(feed, listings, kinds=[C.TICK], with_context=False).dropDuplicates(["seq"])
     _write_ticks(ticks, f"{root}/ticks", "initial")
-    store = _read_ticks(spark, root).drop("tick_day")
+    store = _read_ticks(ticks, root).drop("tick_day")
     (_indicators(store, duration).write.mode("overwrite").partitionBy("window_day")
      .parquet(f"{root}/indicators"))
 
@@ -74,7 +83,7 @@ def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: s
         new_ticks.unpersist()
         return
     _write_ticks(new_ticks, f"{root}/ticks", f"step-{step}")
-    table = spark.read.parquet(f"{root}/indicators")
+    table = _read_indicators(spark, root)
     new_keys = new_ticks.select("stock_symbol", bucket_start(F.col("ts"), duration).alias("window_start")).distinct()
     # All windows known after the merge, ordered per symbol (bounded by time).
     keys = (table.select(*KEYS).unionByName(new_keys).distinct()
@@ -86,7 +95,7 @@ def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: s
     keys = keys.persist()
     targets = keys.where("_target").select(*KEYS)
     inputs = keys.where("_input").select(*KEYS, F.to_date("window_start").alias("tick_day"))
-    store = _read_ticks(spark, root)
+    store = _read_ticks(new_ticks, root)
     ticks = (store.withColumn("window_start", bucket_start(F.col("ts"), duration))
              .join(inputs, ["tick_day", "stock_symbol", "window_start"], "left_semi")
              .drop("window_start", "tick_day"))
@@ -101,8 +110,9 @@ def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: s
     new_ticks.unpersist()
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def table_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the table at ``path`` has ended; one cut short leaves no success marker."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(jvm_path)
 
@@ -114,7 +124,7 @@ def stream_indicator_table(stream: DataFrame, listings: DataFrame, root: str, du
     batch indicator table over everything seen so far."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not table_exists(spark, f"{root}/indicators"):
+        if not table_finished(spark, f"{root}/indicators"):
             build(spark, batch, listings, root, duration)
         else:
             merge(spark, batch, listings, root, int(batch_id), duration)
@@ -122,7 +132,7 @@ def stream_indicator_table(stream: DataFrame, listings: DataFrame, root: str, du
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/indicators").select(*INDICATOR_COLUMNS)
+    return _read_indicators(spark, root).select(*INDICATOR_COLUMNS)
 
 
 def merge_indicator_updates_job(spark: SparkSession, base: str) -> DataFrame:
@@ -138,4 +148,4 @@ def merge_indicator_updates_job(spark: SparkSession, base: str) -> DataFrame:
     arrival_days = [r["_day"] for r in later.select("_day").distinct().orderBy("_day").collect()]
     for step, day in enumerate(arrival_days):
         merge(spark, later.where(F.col("_day") == F.lit(day)).drop("_day"), listings, root, step)
-    return spark.read.parquet(f"{root}/indicators").select(*INDICATOR_COLUMNS)
+    return read_table(spark, root)

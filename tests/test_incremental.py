@@ -1,6 +1,8 @@
 import pytest
 
 from brute import same
+from builders import make_feed, make_listings, tick
+from marketlens import session
 from marketlens.plans import feed_jobs, incremental
 
 
@@ -14,3 +16,14 @@ def test_merged_table_equals_full_rebuild(spark, data_dir, sf):
         m = merged[k]
         assert m.n_ticks == r.n_ticks and m.window_end == r.window_end, k
         assert same(m.moving_average, r.moving_average) and same(m.rsi, r.rsi) and same(m.ema, r.ema), k
+
+
+def test_table_starts_from_arrivals_without_a_tick(spark):
+    root, listings = session.run_dir(spark, "indicator-table-test"), make_listings(spark)
+    feed = make_feed(spark, ["{x", tick("AAPL", 0, 100.0), tick("AAPL", 60, 102.0)])
+    incremental.build(spark, feed.where("seq = 1"), listings, root)
+    assert incremental.table_finished(spark, f"{root}/indicators")
+    assert incremental.read_table(spark, root).count() == 0
+    for _ in range(2):  # a repeated batch changes nothing
+        incremental.merge(spark, feed.where("seq > 1"), listings, root, step=0)
+        assert [(r.moving_average, r.n_ticks) for r in incremental.read_table(spark, root).collect()] == [(101.0, 2)]

@@ -211,3 +211,16 @@ def test_window_signals_job_records_the_ledger(spark, data_dir):
         spark.read.parquet(f"{base}/market_feed.parquet"), spark.read.parquet(f"{base}/listings.parquet")))).drop("ema")
     assert recorded.count() == computed.count()
     assert recorded.exceptAll(computed).count() == 0
+
+
+def test_recursive_ema_keeps_a_huge_old_close(spark):
+    # Made-up closes: one of 1e13, then 700 of 100, one every 10 seconds.
+    closes = [1e13] + [100.0] * 700
+    records = I.feed_records(make_feed(spark, [tick("AAPL", 10 * i, c) for i, c in enumerate(closes)]), make_listings(spark))
+    want = [closes[0]]
+    for close in closes[1:]:
+        want.append(want[-1] + (close - want[-1]) * I.alpha_for(C.EMA_PERIOD))
+    got = {r.seq: r.ema for r in I.ema_recursive(records).collect()}
+    assert [got[i + 1] for i in range(len(closes))] == pytest.approx(want, rel=1e-9)
+    last = {r.seq: r.ema_recursive for r in I.indicator_windows(records, recursive=True).collect()}
+    assert list(last.values()) == pytest.approx([want[seq - 1] for seq in last], rel=1e-9)
