@@ -238,3 +238,20 @@ def test_tumbling_with_watermark_drops_ticks_for_closed_windows(spark):
     got = {int(r.window_start.timestamp() - T0): r.moving_average
            for r in SIO.read_upserts(spark, f"{root}/sink", ["window_start", "stock_symbol"], ["moving_average"]).collect()}
     assert got == {0: 100.0, 900: 55.0}
+
+
+def test_indicator_stream_keeps_ticks_of_open_windows_and_counts_late_ones(spark):
+    # Made-up ticks: the second batch is behind the watermark within its open
+    # window, the last one comes after its window has closed.
+    batches = [[10, 290], [20], [1000], [30, 40, 50]]
+    feed = make_feed(spark, [tick("AAPL", t, 100.0) for own in batches for t in own])
+    root, last = _folder(), 0
+    for i, own in enumerate(batches):
+        _land(feed.where(f"seq > {last} and seq <= {last + len(own)}"), f"{root}/landing", i)
+        last += len(own)
+    SIO.run_available(ST.stream_indicators(_stream(spark, f"{root}/landing", feed.schema), make_listings(spark), f"{root}/w",
+                                           dropped_path=f"{root}/d"), f"{root}/ckpt")
+    windows = {int(r.window_start.timestamp() - T0): r.n_ticks for r in spark.read.parquet(f"{root}/w").collect()}
+    assert windows == {0: 3}
+    report = ST.watermark_report(spark, f"{root}/w", f"{root}/d").collect()
+    assert [(r.stock_symbol, r.n_windows, r.n_dropped) for r in report] == [("AAPL", 1, 3)]
