@@ -32,7 +32,14 @@ def parse_wrapped(text: Column | str) -> Column:
 def one_object(wrapped: Column) -> Column:
     """The single object of a ``parse_wrapped`` result, else NULL."""
     closed = (F.size(wrapped) == 2) & has(F.try_element_at(wrapped, F.lit(2)), _END_MARK)
-    return F.when(closed, F.try_element_at(wrapped, F.lit(1)))
+    return F.when(closed, last_of_repeated(F.try_element_at(wrapped, F.lit(1))))
+
+
+def last_of_repeated(obj: Column) -> Column:
+    """The object with the last value of every key that its text repeats."""
+    keys = F.array_distinct(F.map_keys(obj))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(obj), lambda e: e["key"] == k), -1)["value"])
+    return F.when(F.size(keys) < F.size(obj), F.map_from_arrays(keys, last)).otherwise(obj)
 
 
 def with_object(df: DataFrame, text: Column | str, out: str) -> DataFrame:
@@ -45,9 +52,7 @@ def with_object(df: DataFrame, text: Column | str, out: str) -> DataFrame:
     columns cannot be pushed below.  A plain projection would let Catalyst
     push a later filter (say ``ts IS NOT NULL``) under it and inline the
     parse into the filter condition once per reference."""
-    tmp = f"{out}__wrapped"
-    parsed = df.select("*", F.explode_outer(F.array(parse_wrapped(text))).alias(tmp))
-    return parsed.withColumn(out, one_object(F.col(tmp))).drop(tmp)
+    return df.select("*", F.explode_outer(F.transform(F.array(parse_wrapped(text)), one_object)).alias(out))
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -59,11 +64,6 @@ def fence(df: DataFrame) -> DataFrame:
     return packed.toDF(*cols)
 
 
-def parse_object(text: Column | str) -> Column:
-    """Column form of ``with_object`` for one-off use (parses twice)."""
-    return one_object(parse_wrapped(text))
-
-
 def member(obj: Column, name: str) -> Column:
     """The member's variant; SQL NULL when absent, a variant null for JSON null."""
     return obj.getItem(name)

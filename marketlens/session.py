@@ -18,9 +18,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     * Whole-stage code generation gives up on a stage whose generated method
       exceeds 8000 bytes of bytecode, the size above which the JVM does not
       JIT-compile a method.  The JSON-heavy intake stages otherwise run as
-      interpreted bytecode, about twice as slow as the per-operator path."""
+      interpreted bytecode, about twice as slow as the per-operator path.
+    * Of a key that a nested JSON object repeats, the last value counts, as at
+      the top level of a message."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
