@@ -31,8 +31,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return docs.join(near_groups(docs).where("doc_id = component_id"), "doc_id", "left_semi")
+    """The first document of each group of near copies, which share 80 % of their runs of 5 words."""
+    return docs.join(near_groups(docs, shingle=5, threshold=80).where("doc_id = component_id"), "doc_id", "left_semi")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
