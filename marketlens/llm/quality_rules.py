@@ -1,8 +1,8 @@
 """Quality rules that remove a host's boilerplate lines and reject what is then nearly empty.
 
-A line is boilerplate when a share of its host's documents hold it.  Documents
-are counted by a sketch, so copies and near copies of one text count about once
-and a copied text isn't taken for a template."""
+A line is boilerplate when a share of its host's documents hold it.  Exact
+copies of a text count as one document, so a copied text isn't taken for a
+template."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def repeated(keys: np.ndarray, window: int) -> int:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, host, text)`` with word, symbol and repetition counts and a sketch of each text."""
+    """``docs(doc_id, host, text)`` with word, symbol and repetition counts and a hash of each text."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordKeys()
         for batch in slices(batches, "text"):
@@ -41,16 +42,15 @@ def measures(docs: DataFrame) -> DataFrame:
                 keys = known.of(text.split())
                 lines = [line for line in text.split(b"\n") if line.strip(SPACES)]
                 points = len(text) - sum(map(text.count, SPACES_EACH)) - int(np.count_nonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80))
-                pairs = window_keys(keys, min(2, len(keys))) if len(keys) else keys
                 rows.append((len(keys), points, sum(map(text.count, SYMBOLS_EACH)), len(lines) - len(set(lines)), repeated(keys, 5),
-                             int(pairs.min() >> np.uint64(1)) if len(pairs) else 0))
-            names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "sketch")
+                             xxhash.xxh3_64_intdigest(text) >> 1))
+            names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_key")
             counts = np.array(rows, np.int64).reshape(-1, len(names))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "host": batch.column("host"), "text": batch.column("text"),
                                               **{name: pa.array(counts[:, i]) for i, name in enumerate(names)}})
 
     return docs.mapInArrow(measured, "doc_id long, host string, text string, n_words long, word_chars long, n_symbols long, "
-                           "n_dup_lines long, n_repeat_words long, sketch long")
+                           "n_dup_lines long, n_repeat_words long, text_key long")
 
 
 SPACES_EACH, SYMBOLS_EACH = ([bytes([b]) for b in x] for x in (SPACES, SYMBOLS))
@@ -69,8 +69,8 @@ def judge(docs: DataFrame, host: str = "source", share: float = 0.1, least: int
     """Per row of ``docs(doc_id, text, host)``: ``doc_id``, counts, ``base_failed``, ``n_removed``, ``kept`` and ``boilerplate``.
 
     ``boilerplate`` has the keys of the document's lines that at least ``least``
-    documents of its host, and ``share`` of them, hold; ``n_removed`` counts the
-    words in them.  A document fails the base rules with under 10 words, or over
+    documents of its host with different texts, and ``share`` of them, hold;
+    ``n_removed`` counts the words in them.  A document fails the base rules with under 10 words, or over
     20 % of words in repeated runs of 5.  It is kept if it passes them and
     ``left`` of its words stay.  A null text has no words; rows with a null host
     form one host; repeated rows are judged alike.  Other columns are not read."""
@@ -79,9 +79,9 @@ def judge(docs: DataFrame, host: str = "source", share: float = 0.1, least: int
     keyed = F.transform(lines, lambda x: F.struct(line_key(x["line"]).alias("key"), word_count(x["line"]).alias("n")))
     told = written(rows.withColumn("lines", keyed).drop("text").withColumn("row", F.monotonically_increasing_id()), "measures")
 
-    hosts = told.groupBy("host").agg(F.countDistinct("sketch").alias("of"))
-    held = told.select("host", "sketch", F.explode(F.array_distinct("lines.key")).alias("key"))
-    common = held.groupBy("host", "key").agg(F.countDistinct("sketch").alias("docs")).where(F.col("docs") >= least)
+    hosts = told.groupBy("host").agg(F.countDistinct("text_key").alias("of"))
+    held = told.select("host", "text_key", F.explode(F.array_distinct("lines.key")).alias("key"))
+    common = held.groupBy("host", "key").agg(F.countDistinct("text_key").alias("docs")).where(F.col("docs") >= least)
     common = common.alias("c").join(hosts.alias("h"), F.expr("c.host <=> h.host")).where(F.col("docs") >= share * F.col("of")).select("c.host", "key")
     gone = (told.select("row", "host", F.inline("lines")).alias("l").join(common.alias("c"), F.expr("l.key = c.key and l.host <=> c.host"))
             .groupBy("row").agg(F.sum("n").alias("n_removed"), F.collect_set("l.key").alias("boilerplate")))

@@ -149,6 +149,14 @@ def test_boilerplate_depletes_but_copies_do_not(spark, nothing, unnamed):
     assert judge(nothing).count() == 0 and not any(r.kept for r in judge(unnamed).collect())
 
 
+def test_pages_that_are_nearly_all_template_go(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join(f"v{rng.randrange(3000)}" for _ in range(n))
+    menu = text(180)
+    docs = spark.createDataFrame([(i, menu + "\n" + text(5)) for i in range(40)], "doc_id long, text string").selectExpr("*", "'h' as source")
+    assert {(r.n_removed, r.kept) for r in judge(docs).collect()} == {(180, False)}
+
+
 def test_languages_of_held_out_texts(spark, nothing, unnamed):
     rng = random.Random(2)
     parts = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["schl", "ung", "eit", "ber"]}
