@@ -50,7 +50,7 @@ class Sets:
         for text in as_bytes(table["text"]):
             words = known.of((text or b"").split())
             self.sets.append(np.unique(window_keys(words, min(shingle, len(words)))) if len(words) else words)
-        self.marks = [(int(mix(x, x[:1] * 0).sum()), int(mix(x, x[:1] * 0 + np.uint64(1)).sum())) for x in self.sets]
+        self.marks = [int(mix(x, x[:1] * 0).sum()) for x in self.sets]
         ids, first = table["doc_id"].fill_null(LAST_ID).to_numpy(), {}
         for row in np.argsort(ids, kind="stable").tolist():
             first.setdefault(self.marks[row], row)
@@ -90,20 +90,19 @@ def prepared(docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
                 posted = posted[df[posted] > 1]
                 if len(posted):
                     rare[row], shared[row] = own[posted].view(np.int64), own[df > 1].view(np.int64)
-        marks = np.array(block.marks, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.table({
             "doc_id": table["doc_id"], "n_shingles": pa.array([len(x) for x in block.sets], pa.int64()),
-            "mark": pa.array(marks[:, 0]), "mark2": pa.array(marks[:, 1]),
+            "mark": pa.array(np.array(block.marks, np.uint64).view(np.int64)),
             "subsets": pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("size", pa.int64())]))),
             "rare": pa.array(rare, pa.list_(pa.int64())), "shared": pa.array(shared, pa.list_(pa.int64()))})
 
-    return written(in_each(blocks, [holders], described, "doc_id long, n_shingles long, mark long, mark2 long, "
+    return written(in_each(blocks, [holders], described, "doc_id long, n_shingles long, mark long, "
                            "subsets array<struct<key:long,size:long>>, rare array<long>, shared array<long>"), "sets")
 
 
 def linked(table: pa.Table, threshold: int) -> pa.Table:
     """Links that connect the sets of one tile: its first side's with all, by scanning inverted lists."""
-    ids, sizes, side = (table[c].to_numpy() for c in ("doc_id", "n_shingles", "side"))
+    ids, sizes, side = (table[c].to_numpy() for c in ("mark", "n_shingles", "side"))
     lists = table["shared"].combine_chunks()
     ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     _, token = np.unique(lists.flatten().to_numpy(), return_inverse=True)
@@ -136,32 +135,35 @@ def near_groups(docs: DataFrame, shingle: int = 4, threshold: int = 85, tile: in
     case, or all its words as one where it has fewer.  ``component_id`` is the
     smallest ``doc_id`` that links lead to, itself included.  An empty or null
     text has an empty set and links with nothing.  Rows with a null ``doc_id``
-    join their group without naming it.  Groups of more than ``tile`` shingles
-    are compared tile by tile.  Other columns are not read."""
+    join their group without naming it; rows that share one are compared each by
+    its own text.  Groups of more than ``tile`` shingles are compared tile by
+    tile.  Other columns are not read."""
     sets = prepared(docs, shingle, threshold)
-    classes = sets.where("n_shingles > 0").groupBy("mark", "mark2").agg(F.min("doc_id").alias("first"))
-    distinct = sets.where("subsets is not null or rare is not null").join(classes, ["mark", "mark2"]).where("doc_id = first")
-    distinct = written(distinct.select("doc_id", "n_shingles", "subsets", "rare", "shared").dropDuplicates(["doc_id"]), "distinct")
-
-    subsets = distinct.select("doc_id", "n_shingles", F.inline("subsets"))
-    centre = subsets.groupBy("key", "size").agg(F.min(F.struct("n_shingles", "doc_id")).alias("low"), F.count("*").alias("n")).where("n > 1")
-    small = subsets.join(centre, ["key", "size"]).where(f"doc_id <> low.doc_id and 100 * size >= {threshold} * (n_shingles + low.n_shingles - size)")
-
-    posted = distinct.select("doc_id", F.explode("rare").alias("token"))
-    meeting = posted.groupBy("token").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    groups = components(posted.join(meeting, "token").select(F.col("doc_id").alias("a"), "b").distinct())
-    members = distinct.select("doc_id", "n_shingles", "shared").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    tiles = groups.withColumnRenamed("node", "doc_id").join(distinct.select("doc_id", F.size("shared").alias("n")), "doc_id")
+    classes = sets.where("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("first"))
+    # Sets are linked by their marks, as a document's id may be null or shared.
+    distinct = sets.where("subsets is not null or rare is not null").dropDuplicates(["mark"])
+    distinct = written(distinct.select("mark", "n_shingles", "subsets", "rare", "shared"), "distinct")
+
+    subsets = distinct.select("mark", "n_shingles", F.inline("subsets"))
+    centre = subsets.groupBy("key", "size").agg(F.min(F.struct("n_shingles", "mark")).alias("low"), F.count("*").alias("n")).where("n > 1")
+    small = subsets.join(centre, ["key", "size"]).where(f"mark <> low.mark and 100 * size >= {threshold} * (n_shingles + low.n_shingles - size)")
+
+    posted = distinct.select("mark", F.explode("rare").alias("token"))
+    meeting = posted.groupBy("token").agg(F.min("mark").alias("b"), F.count("*").alias("n")).where("n > 1")
+    groups = components(posted.join(meeting, "token").select(F.col("mark").alias("a"), "b").distinct()).withColumnRenamed("node", "mark")
+    members = distinct.select("mark", "n_shingles", "shared").join(groups, "mark")
+    tiles = groups.join(distinct.select("mark", F.size("shared").alias("n")), "mark")
     tiles = tiles.groupBy("component").agg(F.ceil(F.sum("n") / tile).alias("tiles"))
     own, other = F.col("side"), F.col("other")
-    dealt = (members.join(tiles, "component").withColumn("side", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    dealt = (members.join(tiles, "component").withColumn("side", F.pmod(F.xxhash64("mark"), "tiles"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-             .select("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "side", "doc_id", "n_shingles", "shared"))
+             .select("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "side", "mark", "n_shingles", "shared"))
     large = dealt.groupBy("component", "i", "j").applyInArrow(lambda table: linked(table, threshold), "a long, b long")
 
-    found = components(small.select(F.col("doc_id").alias("a"), F.col("low.doc_id").alias("b")).union(large))
-    classes = classes.join(found, F.col("first") == F.col("node"), "left").select("mark", "mark2", F.coalesce("component", "first").alias("group"))
-    own_set = sets.select("doc_id", "n_shingles", "mark", "mark2").join(classes, ["mark", "mark2"], "left")
+    found = components(small.select(F.col("mark").alias("a"), F.col("low.mark").alias("b")).union(large)).withColumnRenamed("node", "mark")
+    named = found.join(classes, "mark").groupBy("component").agg(F.min("first").alias("name"))
+    classes = classes.join(found.join(named, "component"), "mark", "left").select("mark", F.coalesce("name", "first").alias("group"))
+    own_set = sets.select("doc_id", "n_shingles", "mark").join(classes, "mark", "left")
     return own_set.select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 
 

@@ -94,6 +94,15 @@ def test_groups_of_near_copies(docs, texts, nothing, unnamed):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_groups(unnamed).collect()) == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 2)]
 
 
+def test_null_and_shared_ids_keep_their_links(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join(f"v{rng.randrange(3000)}" for _ in range(n))
+    a, b, c, d = text(100), text(100), text(100), text(5)
+    rows = [(1, a), (1, b), (2, a + " x"), (3, b + " x"), (None, c), (5, c + " x"), (6, c + " x y"), (None, d), (None, d + " x")]
+    got = near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 5), (1, 1), (1, 1), (2, 1), (3, 1), (5, 5), (6, 5)]
+
+
 def test_tree_beats_word_frequencies(docs, texts, nothing, unnamed):
     got = by_id(score_texts(docs, "doc_id % 5 <> 2"))
     tokens = {i: [*"".join(c.lower() if c.isascii() else c for c in t or "").split(), "\n"] for i, t in texts.items()}
