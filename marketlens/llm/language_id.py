@@ -123,25 +123,42 @@ def fitted(texts: list[tuple[str, str]], epochs: int = 4, batch: int = 256, seed
     return model
 
 
+def even_share(sizes: list[int], most: int) -> int:
+    """The largest number of rows for each language with which all together have ``most``; 1 at least."""
+    left, share = most, 1
+    for i, size in enumerate(sorted(sizes)):
+        share = max(1, left // (len(sizes) - i))
+        if size > share:
+            break
+        left -= size
+    return share
+
+
 def identify(docs: DataFrame, learn: str, sample: int = 3000, sample_bytes: int = 8000) -> DataFrame:
     """Per row of ``docs(doc_id, text, lang)``: ``doc_id, held_out, lang_pred, score``.
 
-    The model is fitted on ``sample`` rows at most, chosen by a hash of the text
-    among those of up to ``sample_bytes`` for which the SQL condition ``learn``
-    holds and ``text`` and ``lang`` are known.  ``score`` is the share of the text's
+    The model is fitted on ``sample`` rows at most, or one of each language if
+    those are more.  They are drawn evenly from the languages, by a hash of the
+    text, among those of up to ``sample_bytes`` for which the SQL condition
+    ``learn`` holds and ``text`` and ``lang`` are known; a language with fewer rows
+    gives them all.  ``score`` is the share of the text's
     words, by their distributions, in the predicted language.  Words without a
     letter don't count; a text without a letter, or null, is ``und`` with score 0,
     as are all texts when no row can be learned from.  Repeated rows are judged
     alike.  Other columns are not read."""
     held_out = (~F.coalesce(F.expr(learn), F.lit(False))).alias("held_out")
     rows = docs.select("doc_id", "text", "lang", held_out)
-    usable = rows.where(f"not held_out and lang is not null and octet_length(text) <= {sample_bytes}").select("text", "lang").distinct()
-    # Only hashes are sorted, so that no partition sends the driver more texts than are chosen.
-    order = F.xxhash64("text", "lang")
-    last = usable.select(order.alias("key")).orderBy("key").limit(sample).agg(F.max("key")).first()[0]
-    chosen = usable.where(order <= F.lit(last)).collect() if last is not None else []
-    chosen.sort()
-    fit = docs.sparkSession.sparkContext.broadcast(fitted([(x.text, x.lang) for x in chosen]))
+    usable = rows.where(f"not held_out and lang is not null and octet_length(text) <= {sample_bytes}").select("text", "lang", F.xxhash64("text", "lang").alias("key"))
+    sizes = dict(usable.select("lang", "key").distinct().groupBy("lang").count().collect())
+    share = even_share(list(sizes.values()), sample)
+    # Hashes are spread evenly, so those below a bound are few more than the share, which then takes the lowest.
+    bounds = [(lang, int(min(1, (share + 6 * share**0.5 + 30) / n) * (2**64 - 1)) - 2**63) for lang, n in sizes.items()]
+    low = usable.join(F.broadcast(docs.sparkSession.createDataFrame(bounds, "lang string, bound long")), "lang").where("key <= bound")
+    ranked: dict[str, list[tuple[int, str]]] = {}
+    for row in low.select("lang", "key", "text").distinct().collect():
+        ranked.setdefault(row.lang, []).append((row.key, row.text))
+    chosen = sorted((text, lang) for lang, own in ranked.items() for _, text in sorted(own)[:share])
+    fit = docs.sparkSession.sparkContext.broadcast(fitted(chosen))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = fit.value

@@ -177,6 +177,15 @@ def test_languages_of_held_out_texts(spark, nothing, unnamed):
     assert identify(nothing, "true").count() == 0 and {r.lang_pred for r in identify(unnamed, "true").collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(8)
+    parts = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["schl", "ung", "eit", "ber"]}
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(20))
+    rows = [(i, text(lang), lang) for i in range(1000) for lang in ["bb" if i % 250 == 0 else "aa"]]
+    got = by_id(identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id >= 250", sample=40))
+    assert all(got[i].lang_pred == lang for i, _, lang in rows)
+
+
 def test_shards_are_even_and_keep_copies_together(spark, nothing, unnamed):
     texts = {i: f"t{i % 15}" if i < 45 else None if i == 45 else f"own {i}" for i in range(200)}
     rows = assign(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
