@@ -42,8 +42,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    found = find_items(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated")
+    """Documents that repeat no 10 consecutive words of a benchmark item.
+
+    Shorter items, such as one-word answers, are ordinary wording and drop nothing."""
+    found = find_items(docs, read_table(spark, sf_dir, "benchmark"), window=10, least=10).where("contaminated")
     return docs.join(found, "doc_id", "left_anti")
 
 

@@ -133,16 +133,17 @@ def marked(docs: DataFrame, windows: dict[str, np.ndarray], shingle: int) -> Dat
     return docs.mapInArrow(mark, "doc_id long, text string, hit binary, items array<string>")
 
 
-def find_items(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 5, block: int = 500_000) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 5, block: int = 500_000, least: int = 1) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, items``.
 
     A word is hit inside any occurrence of ``window`` consecutive words of one of
-    ``items(item_id, text)``, or of all words of a shorter item.  ``items`` are the
+    ``items(item_id, text)``, or of all words of a shorter item that has ``least``
+    words.  ``items`` are the
     ids, as sorted strings, of items with such occurrences.  Null and empty texts
     have no words; an item without words or id occurs nowhere; repeated items
     each count by id.  ``block`` windows at most, on average, go to the workers at
     once.  Other columns are not read."""
-    cut = item_windows(items.where("item_id is not null"), window, shingle).groupBy("key", "size")
+    cut = item_windows(items.where("item_id is not null"), window, shingle).where(F.col("size") >= least).groupBy("key", "size")
     windows = written(cut.agg(F.first("shingles").alias("shingles"), F.collect_set("item_id").alias("items")), "windows")
     blocks = -(-windows.count() // block)
     hits = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items"))

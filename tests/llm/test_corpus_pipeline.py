@@ -20,3 +20,10 @@ def test_a_copy_with_a_fifth_more_words_goes(spark):
     text = words(1000, 1)
     docs = documents(spark, [(1, text), (2, text + " " + words(200, 2)), (3, words(50, 3))])
     assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    item = words(12, 4)
+    spark.createDataFrame([("1", "Paris"), ("2", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [(1, "a spring day in Paris"), (2, "so " + item), (3, "no more")])
+    assert sorted(r.doc_id for r in corpus_pipeline.benchmark_items(spark, docs, str(tmp_path)).collect()) == [1, 3]
