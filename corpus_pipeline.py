@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blocks import written
@@ -16,37 +16,56 @@ from marketlens.llm.substring_dedup import remove_repeats
 from marketlens.sources.tables import read_table
 
 
-def with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents of ``texts(doc_id, new_text)``, each with its new text and length, in the columns of ``docs``."""
-    new = docs.join(texts, "doc_id").withColumn("text", F.col("new_text")).withColumn("n_chars", F.length("new_text").cast("long"))
-    return new.select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written with a unique number in ``row``, as a ``doc_id`` may be null or repeat."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """``rows`` with their numbers as ``doc_id``, for operators that name documents by it."""
+    return rows.withColumn("doc_id", F.col("row"))
+
+
+def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of ``rows`` with a new text and its length."""
+    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their hosts' boilerplate lines."""
-    kept = judge(docs).where("kept").select("doc_id", "boilerplate")
-    rows = docs.join(kept, "doc_id")
+    rows = numbered(docs)
+    kept = judge(by_row(rows)).where("kept").select(F.col("doc_id").alias("row"), "boilerplate")
     text = F.when(F.size("boilerplate") > 0, without_lines(F.col("text"), F.col("boilerplate"))).otherwise(F.col("text"))
-    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return with_text(rows.join(kept, "row"), text, docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies, which share 80 % of their runs of 5 words."""
-    return docs.join(near_groups(docs, shingle=5, threshold=80).where("doc_id = component_id"), "doc_id", "left_semi")
+    """The first document of each group of near copies, which share 80 % of their runs of 5 words.
+
+    The first has the smallest ``doc_id``; null ones come last."""
+    rows = numbered(docs)
+    groups = near_groups(by_row(rows), shingle=5, threshold=80).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; those of which nothing is left go."""
-    texts = remove_repeats(docs).where("n_words > n_removed").select("doc_id", F.col("kept_text").alias("new_text"))
-    return with_text(docs, texts)
+    """Documents without the passages that an earlier one holds; those of which nothing is left go.
+
+    Documents are in the order of ``doc_id``, null ones last."""
+    rows = numbered(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
+    texts = remove_repeats(by_row(rows)).where("n_words > n_removed").select(F.col("doc_id").alias("row"), "kept_text")
+    return with_text(rows.drop("text").join(texts, "row"), F.col("kept_text"), docs.columns)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no 10 consecutive words of a benchmark item.
 
     Shorter items, such as one-word answers, are ordinary wording and drop nothing."""
-    found = find_items(docs, read_table(spark, sf_dir, "benchmark"), window=10, least=10).where("contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = find_items(by_row(rows), read_table(spark, sf_dir, "benchmark"), window=10, least=10).where("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

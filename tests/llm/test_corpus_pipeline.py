@@ -27,3 +27,16 @@ def test_short_benchmark_items_drop_nothing(spark, tmp_path):
     spark.createDataFrame([("1", "Paris"), ("2", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents(spark, [(1, "a spring day in Paris"), (2, "so " + item), (3, "no more")])
     assert sorted(r.doc_id for r in corpus_pipeline.benchmark_items(spark, docs, str(tmp_path)).collect()) == [1, 3]
+
+
+def test_null_and_repeated_ids_stay_apart(spark, tmp_path):
+    spark.createDataFrame([("1", words(12, 4))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, words(80, 5)), (None, words(80, 6)), (7, words(80, 7)), (7, words(80, 8)), (7, words(80, 8) + " end")]
+    docs = documents(spark, rows)
+    for stage, left in ((corpus_pipeline.quality, rows), (corpus_pipeline.benchmark_items, rows), (corpus_pipeline.repeated_passages, None), (corpus_pipeline.near_copies, None)):
+        got = [(r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect()]
+        if left:
+            assert sorted(got, key=str) == sorted(left, key=str)
+        else:
+            assert sorted(str(i) for i, _ in got) in (["7", "7", "None", "None"], ["7", "7", "7", "None", "None"])
+            assert sum(len(text.split()) for _, text in got) in (320, 321)
