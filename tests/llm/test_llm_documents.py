@@ -117,6 +117,39 @@ def test_tree_beats_word_frequencies(docs, texts, nothing, unnamed):
     assert score_texts(nothing, "true").count() == 0 and score_texts(unnamed, "doc_id > 0").count() == 5
 
 
+def test_tree_scores_follow_its_definition(docs, texts):
+    """Also of words seen once after a run that recurs, and of states as long as the texts support."""
+    runs = {i: ["\n", *"".join(c.lower() if c.isascii() else c for c in t or "").split(), "\n"] for i, t in texts.items()}
+    count, gain = collections.Counter(), collections.Counter()
+    learned = [own for i, own in runs.items() if i % 5 != 2]
+    for own in learned:
+        count.update(tuple(own[a : b + 1]) for b in range(1, len(own)) for a in range(b + 1))
+    total, types = sum(len(x) - 1 for x in learned), len({w for own in learned for w in own[1:]})
+
+    def chances(own, at, less):
+        out = [(max(count[own[at],] - less, 0) + 1) / (total - less + types + 1)]
+        for a in range(at - 1, -1, -1):
+            before = count[tuple(own[a:at])]
+            if before < 2:
+                break
+            out.append((max(count[tuple(own[a : at + 1])] - less, 0) + 2 * out[-1]) / (before - less + 2))
+        return out
+
+    for own in learned:
+        for at in range(1, len(own)):
+            out = chances(own, at, 1)
+            for k in range(1, len(out)):
+                gain[tuple(own[at - k : at])] += math.log(out[k] / out[k - 1])
+    states = {run for run, x in gain.items() if round(x / 0.01) > 0}
+    longest = next(k for k in range(6, 1000, 8) if not any(len(run) == k for run in states))
+    for i, r in by_id(score_texts(docs, "doc_id % 5 <> 2")).items():
+        own, score = runs[i], 0
+        for at in range(1, len(own)):
+            out = chances(own, at, 0)
+            score += math.log10(out[max(k for k in range(len(out)) if not k or k <= longest and tuple(own[at - k : at]) in states)])
+        assert r.score == pytest.approx(score)
+
+
 def test_item_windows_are_found(spark, docs, texts, nothing):
     source = texts[3].lower().split() + texts[4].lower().split()
     items = {"1": " ".join(source[:14]), "20": "w7", "3": " ".join((texts[30] or "").split()[25:45]).upper(), "4": None, "5": "?!"}
