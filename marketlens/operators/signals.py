@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from marketlens.functions.rules import trading_signal
 
 
-def window_signals(windows: DataFrame, ema_col: str = "ema", rules: dict | None = None) -> DataFrame:
+def window_signals(windows: DataFrame, ema_col: str = "ema", rules: dict | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """One BUY, SELL or HOLD signal per symbol window.
 
     ``windows`` is the per-window indicator table with context (see
     ``indicators.indicator_windows``).  The rules read the window's last
     close, its RSI, the chosen EMA at the last tick and the latest same-window
-    sentiment score."""
+    sentiment score.  ``extra`` columns of ``windows`` are kept."""
     sig = trading_signal(F.col("news.sentiment_score"), F.col("rsi"), F.col("close"), F.col(ema_col), rules)
     return windows.select(
         F.col("stock_symbol").alias("stock"), "window_start", "window_end",
         sig["action"].alias("action"), sig["reason"].alias("reason"), "timestamp",
-        F.col(ema_col).alias("ema"),
+        F.col(ema_col).alias("ema"), *extra,
     )
 
 
@@ -29,22 +29,8 @@ def reason_counts(signals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_signals"), F.countDistinct("stock").alias("n_stocks"))
 
 
-def record_window_signals(signals: DataFrame, ledger_path: str, snapshot_path: str) -> None:
-    """Append window signals to the signal ledger and publish the snapshot.
-
-    The ledger is partitioned by signal date and each file holds its rows in
-    timestamp order (range partitioning on (date, timestamp) keeps files
-    balanced when one day dominates).  Every signal, HOLD included, reaches
-    the ledger; subscribers get the latest signal per stock as one JSON
-    object keyed by stock."""
-    from marketlens.operators.ledger import signal_day
-    dated = signals.withColumn("signal_date", signal_day(F.col("timestamp")))
-    (dated.repartitionByRange("signal_date", "timestamp")
-     .sortWithinPartitions("signal_date", "timestamp", "stock")
-     .write.mode("append").partitionBy("signal_date").parquet(ledger_path))
-    # The snapshot reads the ledger just written rather than recomputing the signals.
-    written = signals.sparkSession.read.parquet(ledger_path)
-    latest = written.groupBy("stock").agg(
-        F.max_by(F.struct("action", "reason", "timestamp"), F.struct("timestamp", "window_start")).alias("s"))
-    snapshot = latest.agg(F.map_from_entries(F.collect_list(F.struct("stock", "s"))).alias("snapshot"))
-    snapshot.select(F.to_json("snapshot").alias("snapshot")).write.mode("overwrite").json(snapshot_path)
+def publish(signals: DataFrame, path: str) -> None:
+    """Add every signal, HOLD included, to the subscribers' messages at ``path``, as JSON keyed by stock."""
+    fields = [c for c in signals.columns if c != "signal_date"]
+    message = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    signals.select(F.col("stock").alias("key"), message.alias("value")).write.mode("append").json(path)

@@ -12,6 +12,7 @@ from marketlens.functions import json as J
 from marketlens.operators import decode as D
 from marketlens.operators import feed_stats as FS
 from marketlens.operators import indicators as I
+from marketlens.operators import signal_ledger as SL
 from marketlens.operators import signals as S
 from marketlens.operators import validation as V
 from marketlens.sources import tables
@@ -160,18 +161,22 @@ def enrich_context_job(spark: SparkSession, base: str) -> DataFrame:
         "order_type", "price", "quantity", "indicator_name", "value")
 
 
-def _window_signals(spark: SparkSession, base: str) -> DataFrame:
+def window_signal_rows(spark: SparkSession, base: str) -> DataFrame:
+    """One signal per symbol window, with the ``seq`` of the window's last tick."""
     windows = I.indicator_windows(_records(spark, base))
-    return S.window_signals(windows).drop("ema")
+    return S.window_signals(windows, extra=("seq",)).drop("ema")
 
 
-def window_signals_job(spark: SparkSession, base: str) -> DataFrame:
-    """One BUY, SELL or HOLD signal per symbol window (lag-based EMA),
-    appended to the signal ledger and published as the live snapshot; returns
-    the ledger as written."""
-    root = session.run_dir(spark, "window-signals")
-    S.record_window_signals(_window_signals(spark, base), f"{root}/ledger", f"{root}/snapshot")
-    return spark.read.parquet(f"{root}/ledger").select(
+def window_signals_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """One BUY, SELL or HOLD signal per symbol window (lag-based EMA).
+
+    New signals are added to the ledger under ``store`` (a new folder by default)
+    and published to subscribers, HOLD included; returns the ledger's window
+    signals.  A second run over the same feed adds and publishes nothing."""
+    store = store or session.run_dir(spark, "window-signals")
+    path = f"{store}/ledger"
+    S.publish(SL.record(window_signal_rows(spark, base), SL.WINDOW, path), f"{store}/messages")
+    return SL.ledger(spark, path).where(F.col("source") == SL.WINDOW).select(
         "stock", "window_start", "window_end", "action", "reason", "timestamp")
 
 
@@ -183,7 +188,7 @@ def window_signals_recursive_ema_job(spark: SparkSession, base: str) -> DataFram
 
 def signal_reason_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Window signals counted by action and reason, with distinct stocks."""
-    return S.reason_counts(_window_signals(spark, base))
+    return S.reason_counts(window_signal_rows(spark, base))
 
 
 def latest_market_data_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,12 +13,17 @@ from marketlens.functions import rules as R
 from marketlens.operators import keyvalue as KV
 from marketlens.operators import ledger as L
 from marketlens.operators import requests as RQ
+from marketlens.operators import signal_ledger as SL
+from marketlens.plans import feed_jobs
 from marketlens.sources import tables
+from marketlens.sources.growing import add_new
 
 # Look-back reference time of the ledger report.
 LEDGER_AS_OF = datetime(2025, 3, 14, 20, 0, 0, tzinfo=timezone.utc)
 LEDGER_HOURS = 1.0
 
+QUARANTINE = "seq bigint, received_at timestamp, stock string, action string, reason string, timestamp double, missing_field string"
+
 
 def _accepted(spark: SparkSession, base: str) -> DataFrame:
     session.prepare(spark)
@@ -68,19 +73,35 @@ def daily_signal_stats_job(spark: SparkSession, base: str) -> DataFrame:
         "stock", "day", "total_signals", "buy_signals", "sell_signals", "latest_reason")
 
 
-def record_signal_ledger_job(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantine incomplete signals, append the rest to a date-partitioned
-    ledger, then report look-back statistics from the ledger."""
+def record_signal_ledger_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Look-back statistics per stock, from a ledger that takes each incoming signal once.
+
+    Signals that lack a field go to the quarantine, the others to the ledger, both
+    under ``store`` (a new folder by default); a second run adds nothing."""
     session.prepare(spark)
     signals = tables.signal_log(spark, base)
-    root = session.run_dir(spark, "signal-ledger")
-    L.quarantined_signals(signals).write.mode("overwrite").parquet(f"{root}/quarantine")
-    L.append_to_ledger(L.accepted_signals(signals), f"{root}/ledger")
-    ledger = spark.read.parquet(f"{root}/ledger")
-    return L.ledger_stats(ledger, LEDGER_AS_OF, LEDGER_HOURS).select(
+    store = store or session.run_dir(spark, "signal-ledger")
+    add_new(L.quarantined_signals(signals), f"{store}/quarantine", QUARANTINE, ["seq"], [], ["seq"])
+    SL.record(signals, SL.LOG, f"{store}/ledger")
+    logged = SL.ledger(spark, f"{store}/ledger").where(F.col("source") == SL.LOG)
+    return L.ledger_stats(logged, LEDGER_AS_OF, LEDGER_HOURS).select(
         "stock", "total_signals", "buy_signals", "sell_signals", "latest_reason")
 
 
+def unified_signal_ledger_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The signals of the feed's windows, of indicator requests and of the signal log, in one ledger under ``store``.
+
+    Returns every recorded signal with its source.  A second run with the same
+    ``store`` adds only what is new in the tables.  ``signal_ledger.stock_history``,
+    ``live_view`` and ``look_back`` read the ledger."""
+    store = store or session.run_dir(spark, "unified-ledger")
+    path = f"{store}/ledger"
+    SL.record(feed_jobs.window_signal_rows(spark, base), SL.WINDOW, path)
+    SL.record(RQ.request_signals(_requests(spark, base)).where("error_field is null"), SL.REQUEST, path)
+    SL.record(tables.signal_log(spark, base), SL.LOG, path)
+    return SL.ledger(spark, path).select(SL.SIGNAL)
+
+
 # -- key/value store -------------------------------------------------------
 
 def key_value_contract_job(spark: SparkSession, base: str) -> DataFrame:
@@ -106,9 +127,19 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return RQ.parse_requests(tables.indicator_requests(spark, base))
 
 
-def process_indicator_requests_job(spark: SparkSession, base: str) -> DataFrame:
-    """Per indicator request: the first failing field, or the trading signal."""
-    return RQ.request_signals(_requests(spark, base))
+def process_indicator_requests_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Per indicator request: the first failing field, or the trading signal.
+
+    Under ``store`` (a new folder by default), signals are added to the ledger,
+    and rejected requests with their failing field to the quarantine.  A second run
+    adds nothing.  ``signal_ledger.live_view`` gives each stock's latest signal."""
+    store = store or session.run_dir(spark, "indicator-requests")
+    judged = RQ.request_signals(_requests(spark, base))
+    SL.record(judged.where("error_field is null"), SL.REQUEST, f"{store}/ledger")
+    bodies = tables.indicator_requests(spark, base).select("seq", "body")
+    rejected = judged.where("error_field is not null").select("seq", "error_field").join(bodies, "seq")
+    add_new(rejected, f"{store}/rejected", "seq bigint, error_field string, body string", ["seq"], [], ["seq"])
+    return judged
 
 
 def rsi_rule_job(spark: SparkSession, base: str) -> DataFrame:
