@@ -11,7 +11,7 @@ from marketlens import config as C
 from marketlens import session
 from marketlens.operators import feed_stats as FS
 from marketlens.operators import indicators as I
-from marketlens.operators import overview, signals, trades
+from marketlens.operators import corrections, overview, signals, trades
 from marketlens.sources import tables
 
 
@@ -38,3 +38,12 @@ def market_overview_job(spark: SparkSession, base: str) -> DataFrame:
     market = FS.latest_by_event_time(records.where(records.kind == C.MARKET_DATA), "stock_symbol", ["market_cap"])
     return overview.market_overview(tables.listings(spark, base), trades.prices(records), FS.daily_bars(I.ticks_only(records)), market,
                                     signals.window_signals(I.indicator_windows(records)))
+
+
+def correct_live_signals_job(spark: SparkSession, base: str, live: DataFrame, delay: str = "2 minutes") -> DataFrame:
+    """The right signal for each closed window in which a stream over the feed, with watermark ``delay``, gave another or none.
+
+    ``live`` holds the stream's signals; the right ones count late messages too."""
+    records = _records(spark, base)
+    right = signals.window_signals(I.indicator_windows(records))
+    return corrections.corrections(live, right, corrections.closed_until(records, delay))

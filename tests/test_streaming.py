@@ -255,3 +255,36 @@ def test_indicator_stream_keeps_ticks_of_open_windows_and_counts_late_ones(spark
     assert windows == {0: 3}
     report = ST.watermark_report(spark, f"{root}/w", f"{root}/d").collect()
     assert [(r.stock_symbol, r.n_windows, r.n_dropped) for r in report] == [("AAPL", 1, 3)]
+
+
+def test_replayed_copies_are_not_late(spark):
+    # Made-up ticks: after its window has closed, seq 1 comes again, and a late tick comes for the first time.
+    feed = make_feed(spark, [tick("AAPL", 10, 100.0), tick("AAPL", 1000, 50.0), tick("AAPL", 20, 70.0)])
+    root = _folder()
+    for i, seqs in enumerate(("1", "2", "1, 3")):
+        _land(feed.where(f"seq in ({seqs})"), f"{root}/landing", i)
+    SIO.run_available(ST.stream_indicators(_stream(spark, f"{root}/landing", feed.schema), make_listings(spark), f"{root}/w",
+                                           dropped_path=f"{root}/d"), f"{root}/ckpt")
+    report = ST.watermark_report(spark, f"{root}/w", f"{root}/d").collect()
+    assert [(r.stock_symbol, r.n_windows, r.n_dropped) for r in report] == [("AAPL", 1, 1)]
+
+
+def test_corrections_make_live_signals_right(spark):
+    from marketlens.operators import corrections as K
+    from marketlens.operators import signals as S
+    # Made-up ticks: one changes a closed window and, through its close, the next one; one opens a closed window.
+    payloads = [tick("AAPL", 10, 100.0), tick("AAPL", 310, 101.0), tick("MSFT", 5, 9.0), tick("AAPL", 2000, 50.0), tick("AAPL", 20, 200.0), tick("TSLA", 15, 7.0),
+                tick("AAPL", 2001, 51.0)]
+    feed, listings, root = make_feed(spark, payloads), make_listings(spark), _folder()
+    _land(feed.where("seq <= 4"), f"{root}/landing", 0)
+    _land(feed.where("seq > 4"), f"{root}/landing", 1)
+    SIO.run_available(ST.stream_window_signals(_stream(spark, f"{root}/landing", feed.schema), listings, f"{root}/s"), f"{root}/ckpt")
+    live = spark.read.parquet(f"{root}/s")
+    records = I.feed_records(feed, listings)
+    right = S.window_signals(I.indicator_windows(records))
+    until = K.closed_until(records, "2 minutes")
+    found = K.corrections(live, right, until)
+    key = lambda r: (r.stock, int(r.window_start.timestamp() - T0))
+    assert {key(r) for r in found.collect()} == {("AAPL", 300), ("TSLA", 0)}
+    now = {key(r): (r.action, r.reason) for r in live.collect()} | {key(r): (r.action, r.reason) for r in found.collect()}
+    assert now == {key(r): (r.action, r.reason) for r in right.where(F.col("window_end") <= F.lit(until)).collect()}
