@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from marketlens.llm.steps import remember
 from marketlens.llm.text import as_bytes, slices
 from marketlens.session import checkpointed, run_dir
 
@@ -38,6 +39,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back: lost executors cost no recomputation."""
     free_shuffles(df.sparkSession)
     path = run_dir(df.sparkSession, name)
+    remember(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -48,7 +50,9 @@ def placed(df: DataFrame) -> DataFrame:
     adaptive = conf.get(name)
     conf.set(name, "false")
     try:
-        return checkpointed(df)
+        kept = checkpointed(df)
+        remember(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return kept
     finally:
         conf.set(name, adaptive)
 
