@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marketlens.llm.steps import remember
-from marketlens.llm.text import as_bytes, slices
+from marketlens.llm.text import as_bytes, give_back, slices
 from marketlens.session import checkpointed, run_dir
 
 
@@ -84,6 +84,7 @@ def in_blocks(df: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int
 
 def opened(table: pa.Table) -> pa.Table:
     """A block's documents with their texts as strings."""
+    give_back()
     return table.set_column(table.schema.get_field_index("text"), "text", pa.array(unpacked(table["text"]), pa.binary()).cast(pa.string()))
 
 
@@ -103,12 +104,12 @@ def in_each(blocks: DataFrame, answers: list[DataFrame], use: Callable[..., pa.T
 
 
 def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray, np.ndarray]], how: str,
-        narrow: bool = False, after: list[DataFrame] = ()) -> DataFrame:
+        narrow: bool = False, after: list[DataFrame] = (), least: int = 0) -> DataFrame:
     """Answers to each block's question.
 
     ``question`` gets a block's documents and the answers in ``after``.  It gives
-    sorted distinct keys and a value for each; the answer is the sum, its sign or
-    the minimum (``how``) of the key's values over all blocks.  ``narrow`` sends 32
+    sorted distinct keys and a value for each; the answer is the sum, the sign of
+    what it exceeds ``least`` by, or the minimum (``how``) of the key's values over all blocks.  ``narrow`` sends 32
     bits a key besides those that choose its part, for statistics that bear a
     rare collision."""
     scale, low = np.uint64(parts), np.uint64((1 << 48) - 1)
@@ -128,6 +129,7 @@ def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray,
             "vals": packed([vals[a:b].astype(np.int64).tobytes() for a, b in spans])})
 
     def answered(table: pa.Table) -> pa.Table:
+        give_back()
         keys = [np.frombuffer(x, np.uint32 if narrow else np.uint64) for x in table["keys"].to_pylist()]
         ends = np.cumsum([len(x) for x in keys])
         order = np.argsort(keys := np.concatenate(keys), kind="stable")
@@ -135,7 +137,7 @@ def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray,
         first = np.diff(keys[order], prepend=keys[order[:1]] + keys.dtype.type(1)) != 0
         stat = (np.minimum if how == "min" else np.add).reduceat(vals, np.flatnonzero(first))
         if how == "sign":
-            stat = np.sign(stat)
+            stat = np.sign(stat - least)
         answer = np.empty(len(keys), np.int64)
         answer[order] = stat[np.cumsum(first) - 1]
         return pa.table({

@@ -6,6 +6,7 @@ Equal words get equal keys on every machine."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,8 +67,17 @@ def as_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return pc.cast(column, pa.binary()).to_pylist()
 
 
+def give_back() -> None:
+    """Return freed memory to the system, which reused Python workers would keep from task to task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``most`` bytes in each."""
+    give_back()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         piece = np.cumsum(sizes, dtype=np.int64) // most
@@ -75,3 +85,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20)
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    give_back()
