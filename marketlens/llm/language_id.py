@@ -134,21 +134,23 @@ def even_share(sizes: list[int], most: int) -> int:
     return share
 
 
-def identify(docs: DataFrame, learn: str, sample: int = 3000, sample_bytes: int = 8000) -> DataFrame:
+def identify(docs: DataFrame, learn: str, sample: int = 3000, sample_chars: int = 8000) -> DataFrame:
     """Per row of ``docs(doc_id, text, lang)``: ``doc_id, held_out, lang_pred, score``.
 
     The model is fitted on ``sample`` rows at most, or one of each language if
     those are more.  They are drawn evenly from the languages, by a hash of the
-    text, among those of up to ``sample_bytes`` for which the SQL condition
-    ``learn`` holds and ``text`` and ``lang`` are known; a language with fewer rows
-    gives them all.  ``score`` is the share of the text's
+    text, among those for which the SQL condition ``learn`` holds and ``text`` and
+    ``lang`` are known; a language with fewer rows gives them all.  The first
+    ``sample_chars`` of each are learned from; texts are judged whole, however long.
+    Of languages with equal shares the first by name is predicted.  ``score`` is the share of the text's
     words, by their distributions, in the predicted language.  Words without a
     letter don't count; a text without a letter, or null, is ``und`` with score 0,
     as are all texts when no row can be learned from.  Repeated rows are judged
     alike.  Other columns are not read."""
     held_out = (~F.coalesce(F.expr(learn), F.lit(False))).alias("held_out")
     rows = docs.select("doc_id", "text", "lang", held_out)
-    usable = rows.where(f"not held_out and lang is not null and octet_length(text) <= {sample_bytes}").select("text", "lang", F.xxhash64("text", "lang").alias("key"))
+    usable = rows.where("not held_out and lang is not null and text is not null").select(
+        F.substring("text", 1, sample_chars).alias("text"), "lang", F.xxhash64("text", "lang").alias("key"))
     sizes = dict(usable.select("lang", "key").distinct().groupBy("lang").count().collect())
     share = even_share(list(sizes.values()), sample)
     # Hashes are spread evenly, so those below a bound are few more than the share, which then takes the lowest.
@@ -158,10 +160,10 @@ def identify(docs: DataFrame, learn: str, sample: int = 3000, sample_bytes: int
     for row in low.select("lang", "key", "text").distinct().collect():
         ranked.setdefault(row.lang, []).append((row.key, row.text))
     chosen = sorted((text, lang) for lang, own in ranked.items() for _, text in sorted(own)[:share])
-    fit = docs.sparkSession.sparkContext.broadcast(fitted(chosen))
+    fit = docs.sparkSession.sparkContext.broadcast(tuple(fitted(chosen)))  # plain arrays, as workers may lack this package
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = fit.value
+        model = Chains(*fit.value)
         for batch in slices(batches, "text", 2 << 20):
             known: dict[str, int] = {}
             texts = [[known.setdefault(x, len(known)) for x in (text or "").lower().split()] for text in batch.column("text").to_pylist()]
