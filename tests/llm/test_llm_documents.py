@@ -132,7 +132,8 @@ def test_tree_scores_follow_its_definition(docs, texts):
             before = count[tuple(own[a:at])]
             if before < 2:
                 break
-            out.append((max(count[tuple(own[a : at + 1])] - less, 0) + 2 * out[-1]) / (before - less + 2))
+            inherits = at - a > 1 and before == count[tuple(own[a + 1 : at])]
+            out.append(out[-1] if inherits else (max(count[tuple(own[a : at + 1])] - less, 0) + 2 * out[-1]) / (before - less + 2))
         return out
 
     for own in learned:
@@ -140,7 +141,8 @@ def test_tree_scores_follow_its_definition(docs, texts):
             out = chances(own, at, 1)
             for k in range(1, len(out)):
                 gain[tuple(own[at - k : at])] += math.log(out[k] / out[k - 1])
-    states = {run for run, x in gain.items() if round(x / 0.01) > 0}
+    states = {run for run, x in gain.items() if x > math.log(total)}
+    assert states
     longest = next(k for k in range(6, 1000, 8) if not any(len(run) == k for run in states))
     for i, r in by_id(score_texts(docs, "doc_id % 5 <> 2")).items():
         own, score = runs[i], 0
