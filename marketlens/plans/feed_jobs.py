@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlens import config as C
 from marketlens import session
 from marketlens.functions import json as J
+from marketlens.functions.time import utc_day
 from marketlens.operators import decode as D
 from marketlens.operators import feed_stats as FS
 from marketlens.operators import indicators as I
@@ -16,6 +17,9 @@ from marketlens.operators import signal_ledger as SL
 from marketlens.operators import signals as S
 from marketlens.operators import validation as V
 from marketlens.sources import tables
+from marketlens.sources.growing import add_new, read_growing
+
+MESSAGES = "seq bigint, payload string, error string, accepted boolean"
 
 
 def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -30,10 +34,17 @@ def _parsed(spark: SparkSession, base: str) -> DataFrame:
 
 # -- validation ------------------------------------------------------------
 
-def validate_events_job(spark: SparkSession, base: str) -> DataFrame:
-    """First validation error per message (NULL when accepted)."""
+def validate_events_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """First validation error per message (NULL when accepted).
+
+    Every message goes once to one of two parts of the table ``messages`` under
+    ``store`` (a new folder by default), ``accepted=true`` or ``accepted=false``, with
+    its error.  A second run adds nothing."""
     feed, listings = _inputs(spark, base)
-    return V.distinct_seq(V.validate(feed, listings).select("seq", "error"))
+    path = f"{store or session.run_dir(spark, 'validated')}/messages"
+    judged = V.distinct_seq(V.validate(feed, listings).select("seq", "payload", "error"))
+    add_new(judged.withColumn("accepted", F.col("error").isNull()), path, MESSAGES, ["seq"], ["accepted"], ["seq"])
+    return read_growing(spark, path, MESSAGES).select("seq", "error")
 
 
 def validate_economic_optional_job(spark: SparkSession, base: str) -> DataFrame:
@@ -148,9 +159,16 @@ def join_indicators_job(spark: SparkSession, base: str) -> DataFrame:
     return I.join_indicators(I.moving_average(ticks), I.rsi(ticks))
 
 
-def compute_indicators_job(spark: SparkSession, base: str) -> DataFrame:
-    """The indicator table: MA, RSI, lag-based EMA and tick count per symbol window."""
-    return I.compute_indicators(_ticks(spark, base))
+def compute_indicators_job(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """The indicator table: MA, RSI, lag-based EMA and tick count per symbol window.
+
+    It is written to ``table``, which must not exist yet (a new folder by default),
+    with a partition for each UTC day, sorted by window and symbol."""
+    table = table or session.run_dir(spark, "indicators")
+    found = I.compute_indicators(_ticks(spark, base))
+    (found.withColumn("day", utc_day(F.col("window_start"))).hint("rebalance", "day").sortWithinPartitions("day", "window_start", "stock_symbol")
+     .write.partitionBy("day").parquet(table))
+    return spark.read.schema(found.schema).parquet(table).select(found.columns)
 
 
 def enrich_context_job(spark: SparkSession, base: str) -> DataFrame:

@@ -30,10 +30,19 @@ def _accepted(spark: SparkSession, base: str) -> DataFrame:
     return L.accepted_signals(tables.signal_log(spark, base))
 
 
-def signal_contract_job(spark: SparkSession, base: str) -> DataFrame:
-    """Per incoming signal: the first of stock, action, reason, timestamp that is missing."""
+def quarantine_signals(signals: DataFrame, store: str) -> None:
+    """Add the signals that lack a field, and that field's name, to the quarantine under ``store``, each once."""
+    add_new(L.quarantined_signals(signals), f"{store}/quarantine", QUARANTINE, ["seq"], [], ["seq"])
+
+
+def signal_contract_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Per incoming signal: the first of stock, action, reason, timestamp that is missing.
+
+    Signals that lack one go to the quarantine under ``store`` (a new folder by default)."""
     session.prepare(spark)
-    return L.signal_contract(tables.signal_log(spark, base))
+    signals = tables.signal_log(spark, base)
+    quarantine_signals(signals, store or session.run_dir(spark, "signal-contract"))
+    return L.signal_contract(signals)
 
 
 def signal_counts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +90,7 @@ def record_signal_ledger_job(spark: SparkSession, base: str, store: str | None =
     session.prepare(spark)
     signals = tables.signal_log(spark, base)
     store = store or session.run_dir(spark, "signal-ledger")
-    add_new(L.quarantined_signals(signals), f"{store}/quarantine", QUARANTINE, ["seq"], [], ["seq"])
+    quarantine_signals(signals, store)
     SL.record(signals, SL.LOG, f"{store}/ledger")
     logged = SL.ledger(spark, f"{store}/ledger").where(F.col("source") == SL.LOG)
     return L.ledger_stats(logged, LEDGER_AS_OF, LEDGER_HOURS).select(
@@ -104,10 +113,16 @@ def unified_signal_ledger_job(spark: SparkSession, base: str, store: str | None
 
 # -- key/value store -------------------------------------------------------
 
-def key_value_contract_job(spark: SparkSession, base: str) -> DataFrame:
-    """Per write request: the rejection message, or NULL when it has key and value."""
+def key_value_contract_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Per write request: the rejection message, or NULL when it has key and value.
+
+    Rejected writes go with the message to the quarantine under ``store`` (a new folder by default)."""
     session.prepare(spark)
-    return KV.key_value_contract(tables.cache_writes(spark, base))
+    writes = tables.cache_writes(spark, base)
+    judged = KV.key_value_contract(writes)
+    rejected = judged.where("error is not null").join(writes.select("seq", "body"), "seq")
+    add_new(rejected, f"{store or session.run_dir(spark, 'key-value-contract')}/quarantine", "seq bigint, body string, error string", ["seq"], [], ["seq"])
+    return judged
 
 
 def store_cache_writes_job(spark: SparkSession, base: str) -> DataFrame:

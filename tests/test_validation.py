@@ -117,6 +117,6 @@ def test_validate_events_splits_into_accepted_and_rejected(spark):
 
 
 def test_feed_scan_reads_only_seq_and_payload(spark, data_dir):
-    plan = feed_jobs.validate_events_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    plan = feed_jobs.validate_economic_optional_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,payload:string>" in plan
     assert plan.count("from_json") == 1
