@@ -13,6 +13,7 @@ from marketlens.functions.time import utc_day
 from marketlens.operators import decode as D
 from marketlens.operators import feed_stats as FS
 from marketlens.operators import indicators as I
+from marketlens.operators import recovery
 from marketlens.operators import signal_ledger as SL
 from marketlens.operators import signals as S
 from marketlens.operators import validation as V
@@ -257,3 +258,17 @@ def ingest_market_events_job(spark: SparkSession, base: str) -> DataFrame:
     v = V.distinct_seq(validated_messages(feed, listings))
     write_intake(v, f"{root}/accepted", f"{root}/quarantine")
     return spark.read.parquet(f"{root}/accepted").select("seq", "stock_symbol", "data_type", "ts", "payload")
+
+
+def recover_rejected_events_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Per rejected message: its error, and the error that is left once a misspelt symbol or type is mended.
+
+    Recovered messages are added, mended, to the table ``accepted`` under ``store`` (a
+    new folder by default), the others to ``quarantine`` with both errors.  A second run
+    adds nothing."""
+    feed, listings = _inputs(spark, base)
+    store = store or session.run_dir(spark, "recovered")
+    judged = session.written(recovery.mend(feed, listings), "mended")
+    add_new(judged.where("new_error is null"), f"{store}/accepted", "seq bigint, stock_symbol string, data_type string, ts timestamp, payload string", ["seq"], [], ["seq"])
+    add_new(judged.where("new_error is not null"), f"{store}/quarantine", "seq bigint, error string, new_error string, payload string", ["seq"], [], ["seq"])
+    return judged.select("seq", "error", "new_error", "stock_symbol", "data_type")
