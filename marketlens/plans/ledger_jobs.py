@@ -119,7 +119,7 @@ def key_value_contract_job(spark: SparkSession, base: str, store: str | None = N
     Rejected writes go with the message to the quarantine under ``store`` (a new folder by default)."""
     session.prepare(spark)
     writes = tables.cache_writes(spark, base)
-    judged = KV.key_value_contract(writes)
+    judged = session.written(KV.key_value_contract(writes), "judged-writes")  # parsed once
     rejected = judged.where("error is not null").join(writes.select("seq", "body"), "seq")
     add_new(rejected, f"{store or session.run_dir(spark, 'key-value-contract')}/quarantine", "seq bigint, body string, error string", ["seq"], [], ["seq"])
     return judged
@@ -149,7 +149,7 @@ def process_indicator_requests_job(spark: SparkSession, base: str, store: str |
     and rejected requests with their failing field to the quarantine.  A second run
     adds nothing.  ``signal_ledger.live_view`` gives each stock's latest signal."""
     store = store or session.run_dir(spark, "indicator-requests")
-    judged = RQ.request_signals(_requests(spark, base))
+    judged = session.written(RQ.request_signals(_requests(spark, base)), "judged-requests")  # parsed once
     SL.record(judged.where("error_field is null"), SL.REQUEST, f"{store}/ledger")
     bodies = tables.indicator_requests(spark, base).select("seq", "body")
     rejected = judged.where("error_field is not null").select("seq", "error_field").join(bodies, "seq")
