@@ -109,7 +109,8 @@ def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray,
 
     ``question`` gets a block's documents and the answers in ``after``.  It gives
     sorted distinct keys and a value for each; the answer is the sum, the sign of
-    what it exceeds ``least`` by, or the minimum (``how``) of the key's values over all blocks.  ``narrow`` sends 32
+    what it exceeds ``least`` by, or the minimum (``how``) of the key's values over all blocks.  "sum, then sign" gives
+    the sum for the lower half of all keys and the sign for the upper one.  ``narrow`` sends 32
     bits a key besides those that choose its part, for statistics that bear a
     rare collision."""
     scale, low = np.uint64(parts), np.uint64((1 << 48) - 1)
@@ -136,7 +137,7 @@ def ask(blocks: DataFrame, parts: int, question: Callable[..., tuple[np.ndarray,
         vals = np.frombuffer(b"".join(unpacked(table["vals"])), np.int64)[order]
         first = np.diff(keys[order], prepend=keys[order[:1]] + keys.dtype.type(1)) != 0
         stat = (np.minimum if how == "min" else np.add).reduceat(vals, np.flatnonzero(first))
-        if how == "sign":
+        if how == "sign" or how == "sum, then sign" and table["part"][0].as_py() * 2 >= parts:
             stat = np.sign(stat - least)
         answer = np.empty(len(keys), np.int64)
         answer[order] = stat[np.cumsum(first) - 1]

@@ -119,36 +119,38 @@ def test_tree_beats_word_frequencies(docs, texts, nothing, unnamed):
 
 def test_tree_scores_follow_its_definition(docs, texts):
     """Also of words seen once after a run that recurs, and of states as long as the texts support."""
-    runs = {i: ["\n", *"".join(c.lower() if c.isascii() else c for c in t or "").split(), "\n"] for i, t in texts.items()}
+    runs = {i: [*"".join(c.lower() if c.isascii() else c for c in t or "").split(), "\n"] for i, t in texts.items()}
     count, gain = collections.Counter(), collections.Counter()
     learned = [own for i, own in runs.items() if i % 5 != 2]
     for own in learned:
-        count.update(tuple(own[a : b + 1]) for b in range(1, len(own)) for a in range(b + 1))
-    total, types = sum(len(x) - 1 for x in learned), len({w for own in learned for w in own[1:]})
+        count.update(tuple(own[a:b]) for b in range(1, len(own) + 1) for a in range(b))
+    total, types = sum(map(len, learned)), len({w for own in learned for w in own})
+    lengths = [1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233, 377]
 
     def chances(own, at, less):
         out = [(max(count[own[at],] - less, 0) + 1) / (total - less + types + 1)]
-        for a in range(at - 1, -1, -1):
-            before = count[tuple(own[a:at])]
+        shorter = None
+        for k in lengths:
+            before = count[tuple(own[at - k : at])] if k <= at else 0
             if before < 2:
                 break
-            inherits = at - a > 1 and before == count[tuple(own[a + 1 : at])]
-            out.append(out[-1] if inherits else (max(count[tuple(own[a : at + 1])] - less, 0) + 2 * out[-1]) / (before - less + 2))
+            out.append(out[-1] if before == shorter else (max(count[tuple(own[at - k : at + 1])] - less, 0) + 2 * out[-1]) / (before - less + 2))
+            shorter = before
         return out
 
     for own in learned:
-        for at in range(1, len(own)):
+        for at in range(len(own)):
             out = chances(own, at, 1)
-            for k in range(1, len(out)):
-                gain[tuple(own[at - k : at])] += math.log(out[k] / out[k - 1])
+            for k, shorter, longer in zip(lengths, out, out[1:]):
+                gain[tuple(own[at - k : at])] += math.log(longer / shorter)
     states = {run for run, x in gain.items() if x > math.log(total)}
     assert states
-    longest = next(k for k in range(6, 1000, 8) if not any(len(run) == k for run in states))
+    longest = next(k for k in (2, 8, 55, 377) if not any(len(run) == k for run in states))
     for i, r in by_id(score_texts(docs, "doc_id % 5 <> 2")).items():
         own, score = runs[i], 0
-        for at in range(1, len(own)):
+        for at in range(len(own)):
             out = chances(own, at, 0)
-            score += math.log10(out[max(k for k in range(len(out)) if not k or k <= longest and tuple(own[at - k : at]) in states)])
+            score += math.log10(out[max(n for n in range(len(out)) if not n or lengths[n - 1] <= longest and tuple(own[at - lengths[n - 1] : at]) in states)])
         assert r.score == pytest.approx(score)
 
 
