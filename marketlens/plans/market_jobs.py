@@ -11,7 +11,7 @@ from marketlens import config as C
 from marketlens import session
 from marketlens.operators import feed_stats as FS
 from marketlens.operators import indicators as I
-from marketlens.operators import corrections, overview, signals, trades
+from marketlens.operators import corrections, overview, related, signals, trades
 from marketlens.sources import tables
 
 
@@ -47,3 +47,8 @@ def correct_live_signals_job(spark: SparkSession, base: str, live: DataFrame, de
     records = _records(spark, base)
     right = signals.window_signals(I.indicator_windows(records))
     return corrections.corrections(live, right, corrections.closed_until(records, delay))
+
+
+def related_stocks_job(spark: SparkSession, base: str) -> DataFrame:
+    """The five stocks whose hourly prices move most like each stock's own, so that their signals aren't taken as independent."""
+    return related.related_stocks(trades.prices(_records(spark, base)), tables.listings(spark, base).count())
