@@ -11,7 +11,7 @@ from marketlens import config as C
 from marketlens import session
 from marketlens.operators import feed_stats as FS
 from marketlens.operators import indicators as I
-from marketlens.operators import corrections, overview, related, signals, trades
+from marketlens.operators import bad_prices, corrections, overview, related, signals, trades
 from marketlens.sources import tables
 
 
@@ -52,3 +52,14 @@ def correct_live_signals_job(spark: SparkSession, base: str, live: DataFrame, de
 def related_stocks_job(spark: SparkSession, base: str) -> DataFrame:
     """The five stocks whose hourly prices move most like each stock's own, so that their signals aren't taken as independent."""
     return related.related_stocks(trades.prices(_records(spark, base)), tables.listings(spark, base).count())
+
+
+def screen_bad_prices_job(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Window signals that come out otherwise, or not at all, without prices far off those around them.
+
+    ``quarantine`` is a folder for these prices and their neighbours' median (a new one by default)."""
+    records = _records(spark, base)
+    path = quarantine or session.run_dir(spark, "bad-prices")
+    bad_prices.bad_prices(trades.prices(records)).write.parquet(path)
+    clean = records.join(spark.read.parquet(path).select("seq"), "seq", "left_anti").select(records.columns)
+    return bad_prices.changed_signals(signals.window_signals(I.indicator_windows(records)), signals.window_signals(I.indicator_windows(clean)))
