@@ -5,13 +5,15 @@ parsed once: its records are written, and every part of a report reads the colum
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import config as C
 from marketlens import session
 from marketlens.operators import feed_stats as FS
 from marketlens.operators import indicators as I
-from marketlens.operators import bad_prices, corrections, overview, related, signals, trades
+from marketlens.operators import bad_prices, corrections, overview, related, signals, trades, tuning
 from marketlens.sources import tables
 
 
@@ -63,3 +65,14 @@ def screen_bad_prices_job(spark: SparkSession, base: str, quarantine: str | None
     bad_prices.bad_prices(trades.prices(records)).write.parquet(path)
     clean = records.join(spark.read.parquet(path).select("seq"), "seq", "left_anti").select(records.columns)
     return bad_prices.changed_signals(signals.window_signals(I.indicator_windows(records)), signals.window_signals(I.indicator_windows(clean)))
+
+
+def tune_signal_rules_job(spark: SparkSession, base: str, report: str | None = None, split: str = "2025-03-10 00:00:00+00:00") -> DataFrame:
+    """What each of 108 settings of the signal rules earned before ``split``, and after it.
+
+    ``report`` is a folder for the setting that earned most before, with what it earned after (a new one by default)."""
+    records = _records(spark, base)
+    windows = reduce(DataFrame.union, (tuning.traded_windows(records, minutes) for minutes in tuning.WINDOW_MINUTES))
+    found = session.written(tuning.returns_by_setting(windows, split), "settings")
+    found.where("train_return is not null").orderBy(found.train_return.desc(), *tuning.SETTING).limit(1).write.parquet(report or session.run_dir(spark, "best-setting"))
+    return found
