@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens import config as C
 from marketlens.functions.time import bucket_start
+from marketlens.session import written
 
 #: Length of a slice.
 SLICE = "1 hour"
@@ -45,20 +46,22 @@ def next_prices(times: DataFrame, price_rows: DataFrame) -> DataFrame:
     return met.join(carried, ["stock", "slice"], "left").select("stock", "at", *[F.col(f"row.{c}").alias(c) for c in own], F.coalesce("near", "carried").alias("next"))
 
 
-def trade_signals(signals: DataFrame, price_rows: DataFrame, hold: str = "1 hour") -> DataFrame:
+def trade_signals(signals: DataFrame, price_rows: DataFrame, hold: str = "1 hour", keep: tuple[str, ...] = ()) -> DataFrame:
     """One trade per BUY or SELL signal of ``signals(stock, window_start, window_end, action, reason)``.
 
     It opens at the stock's first price at or after ``window_end`` and closes at its
     first one ``hold`` or more after that.  ``trade_return`` is the gain of the price,
-    or its loss for a SELL.  What has no price yet is null."""
-    chosen = signals.where(F.col("action").isin(C.BUY, C.SELL)).select("stock", F.col("window_end").alias("at"), "window_start", "action", "reason")
+    or its loss for a SELL.  What has no price yet is null.  ``keep`` names more columns
+    of the signals to return."""
+    chosen = signals.where(F.col("action").isin(C.BUY, C.SELL)).select("stock", F.col("window_end").alias("at"), "window_start", "action", "reason", *keep)
     opened = next_prices(chosen, price_rows).withColumn("entry", F.col("next")).withColumn("at", F.col("next.ts") + F.expr(f"interval {hold}")).drop("next")
+    opened = written(opened, "entries")  # finding the exits reads them twice
     # A trade without an entry has no time to close at, and finds no price.
     closed = next_prices(opened, price_rows).withColumn("exit", F.when(F.col("entry").isNotNull(), F.col("next")))
     gain = F.col("exit.price") / F.col("entry.price") - 1
     return closed.select(
         "stock", "window_start", "action", "reason", F.col("entry.ts").alias("entry_ts"), F.col("entry.price").alias("entry_price"),
-        F.col("exit.ts").alias("exit_ts"), F.col("exit.price").alias("exit_price"), F.when(F.col("action") == C.BUY, gain).otherwise(-gain).alias("trade_return"))
+        F.col("exit.ts").alias("exit_ts"), F.col("exit.price").alias("exit_price"), F.when(F.col("action") == C.BUY, gain).otherwise(-gain).alias("trade_return"), *keep)
 
 
 def returns_by_reason(trades: DataFrame) -> DataFrame:

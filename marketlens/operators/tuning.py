@@ -5,6 +5,7 @@ once, and every setting of the rules only decides whether it is bought, sold or
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens import config as C
 from marketlens.functions.rules import trading_signal
 from marketlens.operators import indicators, trades
+from marketlens.session import written
 
 WINDOW_MINUTES = (5, 15, 60)
 RSI_HIGH = (60, 70, 80, 90)
@@ -21,14 +23,16 @@ SENTIMENT_PERCENT = (30, 50, 70)
 SETTING = ["window_minutes", "rsi_high", "band_percent", "sentiment_percent"]
 
 
-def traded_windows(records: DataFrame, minutes: int) -> DataFrame:
-    """Windows of one length with what the rules read, and the ``gain`` of buying after them; those without an exit are left out."""
-    windows = indicators.indicator_windows(records, f"{minutes} minutes").select(
-        F.col("stock_symbol").alias("stock"), "window_start", "window_end", "close", "ema", F.round("rsi", 6).alias("rsi"), F.col("news.sentiment_score").alias("score"))
-    bought = trades.trade_signals(windows.select("stock", "window_start", "window_end", F.lit(C.BUY).alias("action"), F.lit(None).cast("string").alias("reason")),
-                                  trades.prices(records)).where("trade_return is not null")
-    return windows.join(bought.select("stock", "window_start", "exit_ts", F.col("trade_return").alias("gain")), ["stock", "window_start"]).select(
-        F.lit(minutes).cast("long").alias("window_minutes"), "window_start", "exit_ts", "close", "ema", "rsi", "score", "gain")
+def traded_windows(records: DataFrame) -> DataFrame:
+    """Windows of all lengths with what the rules read, and the ``gain`` of buying after them; those without an exit are left out.
+
+    All lengths are traded together, so that prices are sorted once for an entry and once for an exit."""
+    windows = written(reduce(DataFrame.union, (indicators.indicator_windows(records, f"{minutes} minutes").select(
+        F.lit(minutes).cast("long").alias("window_minutes"), F.col("stock_symbol").alias("stock"), "window_start", "window_end", "close", "ema",
+        F.round("rsi", 6).alias("rsi"), F.col("news.sentiment_score").alias("score")) for minutes in WINDOW_MINUTES)), "windows")
+    bought = trades.trade_signals(windows.withColumns({"action": F.lit(C.BUY), "reason": F.lit(None).cast("string")}), trades.prices(records),
+                                  keep=("window_minutes", "close", "ema", "rsi", "score"))
+    return bought.where("trade_return is not null").select("window_minutes", "window_start", "exit_ts", "close", "ema", "rsi", "score", F.col("trade_return").alias("gain"))
 
 
 def returns_by_setting(windows: DataFrame, split: str) -> DataFrame:

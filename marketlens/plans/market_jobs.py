@@ -5,8 +5,6 @@ parsed once: its records are written, and every part of a report reads the colum
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import config as C
@@ -72,7 +70,6 @@ def tune_signal_rules_job(spark: SparkSession, base: str, report: str | None = N
 
     ``report`` is a folder for the setting that earned most before, with what it earned after (a new one by default)."""
     records = _records(spark, base)
-    windows = reduce(DataFrame.union, (tuning.traded_windows(records, minutes) for minutes in tuning.WINDOW_MINUTES))
-    found = session.written(tuning.returns_by_setting(windows, split), "settings")
+    found = session.written(tuning.returns_by_setting(tuning.traded_windows(records), split), "settings")
     found.where("train_return is not null").orderBy(found.train_return.desc(), *tuning.SETTING).limit(1).write.parquet(report or session.run_dir(spark, "best-setting"))
     return found
