@@ -288,3 +288,18 @@ def test_corrections_make_live_signals_right(spark):
     assert {key(r) for r in found.collect()} == {("AAPL", 300), ("TSLA", 0)}
     now = {key(r): (r.action, r.reason) for r in live.collect()} | {key(r): (r.action, r.reason) for r in found.collect()}
     assert now == {key(r): (r.action, r.reason) for r in right.where(F.col("window_end") <= F.lit(until)).collect()}
+
+
+def test_indicator_stream_keeps_only_what_open_windows_and_the_next_ones_need(spark):
+    # Made-up ticks: the second batch closes a window that follows one closed by the first, and leaves one open.
+    feed = make_feed(spark, [tick("AAPL", 10, 100.0), tick("AAPL", 400, 110.0), tick("AAPL", 800, 90.0), tick("AAPL", 2000, 95.0)])
+    root = _folder()
+    _land(feed.where("seq <= 3"), f"{root}/landing", 0)
+    _land(feed.where("seq > 3"), f"{root}/landing", 1)
+    SIO.run_available(ST.stream_indicators(_stream(spark, f"{root}/landing", feed.schema), make_listings(spark), f"{root}/w"), f"{root}/ckpt")
+    kept = [[r.seq for r in spark.read.parquet(f"{root}/w-kept/open/batch_id={i}").collect()] for i in range(2)]
+    assert kept == [[3], [4]]
+    carried = [(int(r.window_start.timestamp() - T0), r.close) for i in range(2) for r in spark.read.parquet(f"{root}/w-kept/carry/batch_id={i}").collect()]
+    assert carried == [(300, 110.0), (600, 90.0)]
+    changes = {int(r.window_start.timestamp() - T0): r.rsi for r in spark.read.parquet(f"{root}/w").collect()}
+    assert changes == {0: 100.0, 300: 100.0, 600: 0.0}
