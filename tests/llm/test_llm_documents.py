@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from marketlens.llm.byte_bpe import PIECES, encode_texts, read_ranks
@@ -14,7 +15,7 @@ from marketlens.llm.language_id import identify
 from marketlens.llm.quality_rules import judge
 from marketlens.llm.sharding import assign
 from marketlens.llm.substring_dedup import remove_repeats
-from marketlens.llm.suffix_tree import score_texts
+from marketlens.llm.suffix_tree import Runs, score_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, keys string, block string"
 
@@ -154,6 +155,22 @@ def test_tree_scores_follow_its_definition(docs, texts):
         assert r.score == pytest.approx(score)
 
 
+def test_tree_asks_only_about_runs_that_may_recur():
+    """Runs of made-up words: those with a part that occurs once are not asked about again."""
+    texts = [" ".join(f"w{i}" for i in own) for own in ([1, 2, 3, 4], [1, 2, 5, 4], [3, 1, 6, 2], [7, 8, 9], [7, 8, 9])]
+    runs = Runs(pa.table({"text": texts, "held_out": [False] * 4 + [True]}))
+    words, count = runs.word_question()
+    runs.learn_words(count, int(count.sum()), len(words), strength=2.0, left_out=1)
+    asked = []
+    for lengths in ([2], [3]):
+        keys = runs.question(lengths)
+        asked.append(len(keys))
+        runs.learn(lengths, runs.occurrences(len(keys)))
+    # Pairs after a word that recurs: 1 2, 2 3, 3 4, 2 5, 3 1, 1 6, 2 end and 4 end.  Only 1 2 recurs with a word
+    # after it, and neither of these follows 2 again.
+    assert asked == [8, 0]
+
+
 def test_item_windows_are_found(spark, docs, texts, nothing):
     source = texts[3].lower().split() + texts[4].lower().split()
     items = {"1": " ".join(source[:14]), "20": "w7", "3": " ".join((texts[30] or "").split()[25:45]).upper(), "4": None, "5": "?!"}
