@@ -78,11 +78,10 @@ def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: s
     Rerunning the same ``step`` (a retried batch) rewrites the same tick
     folder and recomputes the same windows, so it changes nothing more."""
     new_ticks = I.feed_records(arrivals, listings, kinds=[C.TICK], with_context=False).dropDuplicates(["seq"])
-    new_ticks = new_ticks.persist()
+    _write_ticks(new_ticks, f"{root}/ticks", f"step-{step}")
+    new_ticks = spark.read.schema(new_ticks.schema).parquet(f"{root}/ticks/part=step-{step}")
     if new_ticks.isEmpty():
-        new_ticks.unpersist()
         return
-    _write_ticks(new_ticks, f"{root}/ticks", f"step-{step}")
     table = _read_indicators(spark, root)
     new_keys = new_ticks.select("stock_symbol", bucket_start(F.col("ts"), duration).alias("window_start")).distinct()
     # All windows known after the merge, ordered per symbol (bounded by time).
@@ -107,7 +106,6 @@ def merge(spark: SparkSession, arrivals: DataFrame, listings: DataFrame, root: s
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_day").parquet(f"{root}/indicators"))
     keys.unpersist()
-    new_ticks.unpersist()
 
 
 def table_finished(spark: SparkSession, path: str) -> bool:
@@ -135,6 +133,13 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return _read_indicators(spark, root).select(*INDICATOR_COLUMNS)
 
 
+def by_arrival_day(feed: DataFrame, path: str) -> DataFrame:
+    """``feed`` written once with one folder per UTC arrival day, so that the merge of a day reads that day only."""
+    days = feed.withColumn("arrival_day", F.to_date("arrived_at"))
+    days.write.partitionBy("arrival_day").parquet(path)
+    return feed.sparkSession.read.schema(days.schema).parquet(path)
+
+
 def merge_indicator_updates_job(spark: SparkSession, base: str) -> DataFrame:
     """Build from arrivals before the initial cutoff, then merge each later
     UTC arrival day in order; returns the final table."""
@@ -144,8 +149,8 @@ def merge_indicator_updates_job(spark: SparkSession, base: str) -> DataFrame:
     listings = tables.listings(spark, base)
     cutoff = F.lit(INITIAL_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     build(spark, feed.where(F.col("arrived_at") < cutoff), listings, root)
-    later = feed.where(F.col("arrived_at") >= cutoff).withColumn("_day", F.to_date("arrived_at"))
-    arrival_days = [r["_day"] for r in later.select("_day").distinct().orderBy("_day").collect()]
+    arrivals = by_arrival_day(feed.where(F.col("arrived_at") >= cutoff), f"{root}/arrivals")
+    arrival_days = [r["arrival_day"] for r in arrivals.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     for step, day in enumerate(arrival_days):
-        merge(spark, later.where(F.col("_day") == F.lit(day)).drop("_day"), listings, root, step)
+        merge(spark, arrivals.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day"), listings, root, step)
     return read_table(spark, root)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from brute import same
 from builders import make_feed, make_listings, tick
@@ -27,3 +28,14 @@ def test_table_starts_from_arrivals_without_a_tick(spark):
     for _ in range(2):  # a repeated batch changes nothing
         incremental.merge(spark, feed.where("seq > 1"), listings, root, step=0)
         assert [(r.moving_average, r.n_ticks) for r in incremental.read_table(spark, root).collect()] == [(101.0, 2)]
+
+
+def test_merging_a_day_reads_only_its_arrivals(spark):
+    feed = make_feed(spark, [tick("AAPL", i, 100.0) for i in range(3)]).withColumn("arrived_at", F.expr("arrived_at + make_interval(0, 0, 0, seq)"))
+    arrivals = incremental.by_arrival_day(feed, session.run_dir(spark, "arrivals-test"))
+    assert sorted(map(tuple, arrivals.drop("arrival_day").collect())) == sorted(map(tuple, feed.collect()))
+    for row in arrivals.collect():
+        day = arrivals.where(F.col("arrival_day") == F.lit(row.arrival_day))
+        assert [r.seq for r in day.collect()] == [row.seq]
+        plan = day._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(arrival_day" in plan
